@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.columns import keyed_part
 from tabstat.operators import diagnostics, features, frame, regression, stats
 from tabstat.operators.stats import complete_rows
+from tabstat.plans import sql_text
 from tabstat.sources.frames import read_csv, schema_with_count, write_csv
 from tabstat.sources.snapshots import read_latest, work_location, write_version
 from tabstat.sources.tables import load_table
@@ -64,21 +65,38 @@ def ad_describe_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_percentiles(ad_spend(spark, root), MEASURES, stats.QUARTILES)
 
 
+AD_DESCRIBE_QUARTILES_SQL = sql_text.describe_wide(None, "ad_spend", MEASURES, [0.25, 0.5, 0.75], ["25%", "50%", "75%"])
+
+
 def ad_profile_rounded(spark: SparkSession, root: str) -> DataFrame:
     """The quartile summary rounded to 2 decimals, halves to even."""
     return frame.round_columns(ad_describe_quartiles(spark, root), 2, MEASURES)
 
 
+AD_PROFILE_ROUNDED_SQL = (
+    "SELECT summary, round_even(tv, 2) AS tv, round_even(radio, 2) AS radio, "
+    "round_even(newspaper, 2) AS newspaper, round_even(sales, 2) AS sales FROM ("
+    + AD_DESCRIBE_QUARTILES_SQL
+    + ")"
+)
+
+
 def ad_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations of the four measures over usable rows."""
     return stats.corr_matrix(ad_spend(spark, root), MEASURES)
 
 
+AD_CORR_MATRIX_SQL = sql_text.corr_long(None, "ad_spend", MEASURES)
+
+
 def ad_pair_density(spark: SparkSession, root: str) -> DataFrame:
     """Two-way binned counts for every pair of measures."""
     return stats.pair_density(ad_spend(spark, root), MEASURES, bins=10)
 
 
+AD_PAIR_DENSITY_SQL = sql_text.pair_density("ad_spend", MEASURES)
+
+
 # --- wrangling -------------------------------------------------------------
 
 # Positional names, then a simultaneous mapping, then one more rename.

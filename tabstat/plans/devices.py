@@ -31,3 +31,12 @@ def term_counts(df: DataFrame, text_col: str) -> DataFrame:
 
 def device_info_terms(spark: SparkSession, root: str) -> DataFrame:
     return term_counts(load_table(spark, root, "identities"), "device_info")
+
+
+DEVICE_INFO_TERMS_SQL = r"""
+WITH t AS (
+  SELECT i.transaction_id, u.term
+  FROM identities i, unnest(regexp_split_to_array(lower(i.device_info), '[^\p{L}\p{N}]+')) AS u(term)
+  WHERE i.device_info IS NOT NULL)
+SELECT term, count(DISTINCT transaction_id) AS n_rows, count(*) AS n_occurrences FROM t WHERE term <> '' GROUP BY term
+"""

@@ -60,6 +60,16 @@ def validate_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+TRANSACTION_INGEST_SQL = """
+SELECT transaction_id, is_fraud, transaction_dt, received_at, transaction_amt, upper(trim(product_cd)) AS product_cd,
+  card1, lower(trim(card4)) AS card4, card6, addr1, dist1, lower(trim(p_emaildomain)) AS p_emaildomain,
+  c1, c2, d1, m4, m6, v307, v338
+FROM transactions
+WHERE transaction_amt IS NOT NULL AND NOT isnan(transaction_amt) AND transaction_amt > 0
+  AND upper(trim(product_cd)) IN ('F', 'J', 'N', 'Q', 'V')
+"""
+
+
 def run_transaction_ingest(spark: SparkSession, input_root: str, output_location: str, quarantine_location: str) -> str:
     """Read, validate and publish the clean deliveries; returns the table path."""
     raw = _read(spark, input_root, "transactions", TRANSACTIONS_SCHEMA)
@@ -112,6 +122,12 @@ def run_transaction_upsert(spark: SparkSession, input_root: str, state_location:
     return table
 
 
+TRANSACTION_UPSERT_SQL = """
+SELECT * FROM transactions
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC) = 1
+"""
+
+
 def transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     table = run_transaction_upsert(spark, root, work_location(spark, "payment-state"))
     return table.read(spark)
@@ -163,6 +179,10 @@ def prospect_ingest(spark: SparkSession, root: str) -> DataFrame:
     return table.select("id_code", "target", F.array(*[F.col(c) for c in PROSPECT_VAR_COLUMNS]).alias("var_values"))
 
 
+PROSPECT_INGEST_SQL = (
+    "SELECT id_code, target, [" + ", ".join(PROSPECT_VAR_COLUMNS) + "] AS var_values FROM (SELECT DISTINCT * FROM prospects)"
+)
+
 # --- campaign budgets ------------------------------------------------------
 
 AD_MEASURES = ["tv", "radio", "newspaper", "sales"]
@@ -183,3 +203,10 @@ def ad_spend_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "ad-spend-ingest")
     run_ad_spend_ingest(spark, root, f"{base}/clean", f"{base}/quarantine")
     return read_latest(spark, f"{base}/clean")
+
+
+AD_SPEND_INGEST_SQL = """
+SELECT ad_id, tv, radio, newspaper, sales FROM ad_spend
+WHERE tv IS NOT NULL AND NOT isnan(tv) AND radio IS NOT NULL AND NOT isnan(radio)
+  AND newspaper IS NOT NULL AND NOT isnan(newspaper) AND sales IS NOT NULL AND NOT isnan(sales)
+"""

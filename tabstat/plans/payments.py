@@ -25,6 +25,7 @@ from tabstat.functions.columns import (
     strip_ws,
 )
 from tabstat.operators import frame, stats
+from tabstat.plans import sql_text
 from tabstat.operators.stats import ranked_values
 from tabstat.sources.frames import schema_report
 from tabstat.sources.snapshots import latest_per_key
@@ -196,25 +197,7 @@ def transaction_profile(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_percentiles(current(spark, root), PROFILE_MEASURES, stats.QUARTILES)
 
 
-def _profile_sql(table_cte: str, source: str, cols: list[str], fractions: list[float], labels: list[str]) -> str:
-    parts = []
-    stat_exprs = [
-        ("count", "CAST(count({c}) AS DOUBLE)"),
-        ("mean", "avg({c})"),
-        ("stddev", "stddev_samp({c})"),
-        ("min", "min({c})"),
-        ("max", "max({c})"),
-    ] + [(lab, f"quantile_cont({{c}}, {p})") for lab, p in zip(labels, fractions)]
-    for k, (name, e) in enumerate(stat_exprs):
-        sel = ", ".join(
-            f"(SELECT {e.format(c=c)} FROM {source} WHERE {c} IS NOT NULL AND NOT isnan({c})) AS {c}" for c in cols
-        )
-        parts.append(f"SELECT '{name}' AS summary, {sel}")
-    prefix = f"WITH {table_cte} " if table_cte else ""
-    return prefix + "\nUNION ALL\n".join(parts)
-
-
-TRANSACTION_PROFILE_SQL = _profile_sql(
+TRANSACTION_PROFILE_SQL = sql_text.describe_wide(
     CURRENT_SQL, "cur", PROFILE_MEASURES, [0.25, 0.5, 0.75], ["25%", "50%", "75%"]
 )
 
@@ -224,20 +207,7 @@ def transaction_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     return stats.corr_matrix(current(spark, root), CORRELATED)
 
 
-def _corr_sql(cte: str, source: str, cols: list[str]) -> str:
-    where = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols)
-    pairs = []
-    for a in cols:
-        for b in cols:
-            e = "1.0" if a == b else (
-                f"CASE WHEN stddev_pop({a}) = 0 OR stddev_pop({b}) = 0 THEN NULL ELSE corr({a}, {b}) END"
-            )
-            pairs.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST({e} AS DOUBLE) AS corr FROM rows")
-    prefix = f"WITH {cte + ', ' if cte else ''}rows AS (SELECT * FROM {source} WHERE {where}) "
-    return prefix + "\nUNION ALL\n".join(pairs)
-
-
-TRANSACTION_CORR_MATRIX_SQL = _corr_sql(CURRENT_SQL, "cur", CORRELATED)
+TRANSACTION_CORR_MATRIX_SQL = sql_text.corr_long(CURRENT_SQL, "cur", CORRELATED)
 
 
 def transaction_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -245,21 +215,7 @@ def transaction_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
     return stats.histogram(current(spark, root), "transaction_amt", bins=10)
 
 
-def _histogram_sql(cte: str, source: str, col: str, bins: int = 10) -> str:
-    return f"""
-WITH {cte + ', ' if cte else ''}v AS (SELECT {col} AS x FROM {source} WHERE {col} IS NOT NULL AND NOT isnan({col})),
-b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
-             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
-w AS (SELECT lo, hi, (hi - lo) / {bins} AS w FROM b),
-bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * w AS blo,
-         CASE WHEN i = {bins - 1} THEN hi ELSE lo + (i + 1) * w END AS bhi FROM w, range({bins}) t(i)),
-c AS (SELECT CAST(least(floor((x - lo) / w), {bins - 1}) AS INTEGER) AS bin, count(*) AS n FROM v, w GROUP BY 1)
-SELECT bins.bin, bins.blo AS lo, bins.bhi AS hi, CAST(coalesce(c.n, 0) AS BIGINT) AS n
-FROM bins LEFT JOIN c USING (bin)
-"""
-
-
-TRANSACTION_AMOUNT_HISTOGRAM_SQL = _histogram_sql(CURRENT_SQL, "cur", "transaction_amt")
+TRANSACTION_AMOUNT_HISTOGRAM_SQL = sql_text.histogram(CURRENT_SQL, "cur", "transaction_amt")
 
 
 def transaction_amount_box(spark: SparkSession, root: str) -> DataFrame:
@@ -267,21 +223,7 @@ def transaction_amount_box(spark: SparkSession, root: str) -> DataFrame:
     return stats.box_stats(current(spark, root), "transaction_amt")
 
 
-def _box_sql(cte: str, source: str, col: str) -> str:
-    return f"""
-WITH {cte + ', ' if cte else ''}v AS (SELECT {col} AS x FROM {source} WHERE {col} IS NOT NULL AND NOT isnan({col})),
-q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) AS q3 FROM v),
-f AS (SELECT q1, med, q3, q1 - 1.5 * (q3 - q1) AS flo, q3 + 1.5 * (q3 - q1) AS fhi FROM q)
-SELECT f.q1, f.med AS median, f.q3,
-  (SELECT min(x) FROM v WHERE x >= f.flo) AS whisker_lo,
-  (SELECT max(x) FROM v WHERE x <= f.fhi) AS whisker_hi,
-  CAST((SELECT count(*) FROM v WHERE x < f.flo OR x > f.fhi) AS BIGINT) AS n_outliers,
-  CAST((SELECT count(*) FROM v) AS BIGINT) AS n
-FROM f
-"""
-
-
-TRANSACTION_AMOUNT_BOX_SQL = _box_sql(CURRENT_SQL, "cur", "transaction_amt")
+TRANSACTION_AMOUNT_BOX_SQL = sql_text.box(CURRENT_SQL, "cur", "transaction_amt")
 
 APPROX_FRACTIONS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 

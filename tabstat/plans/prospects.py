@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.columns import hash_fraction, present_or_null
 from tabstat.operators import classify, frame, stats
 from tabstat.operators.stats import complete_rows
+from tabstat.plans import sql_text
 from tabstat.sources.snapshots import read_latest, work_location, write_version
 from tabstat.sources.tables import PROSPECT_VAR_COLUMNS, load_table
 
@@ -38,30 +39,58 @@ def prospect_var_columns(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(var_values(kept.columns))
 
 
+PROSPECT_VAR_COLUMNS_SQL = "SELECT [" + ", ".join(PROSPECT_VAR_COLUMNS) + "] AS var_values FROM prospects"
+
+
 def prospect_low_var100(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose var_100 is below 14 (NULL and NaN fail)."""
     rows = frame.filter_rows(prospects(spark, root), F.col("var_100") < F.lit(LOW_VAR100))
     return rows.select("id_code", "target", var_values())
 
 
+PROSPECT_LOW_VAR100_SQL = (
+    "SELECT id_code, target, [" + ", ".join(PROSPECT_VAR_COLUMNS) + "] AS var_values FROM prospects WHERE var_100 < 14.0"
+)
+
+
 def prospect_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, stddev, min and max of the target and every measure."""
     return stats.describe(prospects(spark, root), PROFILED)
 
 
+PROSPECT_DESCRIBE_SQL = sql_text.describe_long("prospects", PROFILED)
+
+
 def prospect_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_percentiles(prospects(spark, root), FIRST_SIX, stats.QUARTILES)
 
 
+PROSPECT_QUARTILES_SQL = sql_text.describe_wide(None, "prospects", FIRST_SIX, [0.25, 0.5, 0.75], ["25%", "50%", "75%"])
+
+
 def prospect_deciles(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_percentiles(prospects(spark, root), FIRST_SIX, stats.DECILES)
 
 
+PROSPECT_DECILES_SQL = sql_text.describe_wide(
+    None, "prospects", FIRST_SIX, [i / 10 for i in range(11)], [f"{i * 10}%" for i in range(11)]
+)
+
+
 def prospect_var0_moments(spark: SparkSession, root: str) -> DataFrame:
     """Population skewness and excess kurtosis of var_0."""
     return stats.shape_moments(prospects(spark, root), ["var_0"]).select("skewness", "kurtosis")
 
 
+PROSPECT_VAR0_MOMENTS_SQL = """
+WITH v AS (SELECT var_0 AS x FROM prospects WHERE var_0 IS NOT NULL AND NOT isnan(var_0)),
+m AS (SELECT avg(x) AS mu, count(*) AS n FROM v),
+c AS (SELECT avg(power(x - mu, 2)) AS m2, avg(power(x - mu, 3)) AS m3, avg(power(x - mu, 4)) AS m4 FROM v, m)
+SELECT CASE WHEN m2 = 0 THEN NULL ELSE m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN m2 = 0 THEN NULL ELSE m4 / (m2 * m2) - 3 END AS kurtosis FROM c
+"""
+
+
 def prospect_var108_histogram(spark: SparkSession, root: str) -> DataFrame:
     return stats.histogram(prospects(spark, root), "var_108", bins=10)
 
@@ -70,18 +99,30 @@ def prospect_var108_histogram(spark: SparkSession, root: str) -> DataFrame:
 VAR108_EDGES = [float(e) for e in range(0, 105, 5)]
 
 
+PROSPECT_VAR108_HISTOGRAM_SQL = sql_text.histogram(None, "prospects", "var_108")
+
+
 def prospect_var108_fixed_bins(spark: SparkSession, root: str) -> DataFrame:
     return stats.histogram(prospects(spark, root), "var_108", edges=VAR108_EDGES)
 
 
+PROSPECT_VAR108_FIXED_BINS_SQL = sql_text.fixed_bins("prospects", "var_108", VAR108_EDGES)
+
+
 def prospect_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     return stats.corr_matrix(prospects(spark, root), TARGET_AND_SIX)
 
 
+PROSPECT_CORR_MATRIX_SQL = sql_text.corr_long(None, "prospects", TARGET_AND_SIX)
+
+
 def prospect_pair_density(spark: SparkSession, root: str) -> DataFrame:
     return stats.pair_density(prospects(spark, root), TARGET_AND_SIX, bins=10)
 
 
+PROSPECT_PAIR_DENSITY_SQL = sql_text.pair_density("prospects", TARGET_AND_SIX)
+
+
 DECILE_FRACTIONS = [i / 10 for i in range(11)]
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabstat.functions.columns import event_hour, normalise_code, present_or_null
 from tabstat.plans import fraud
+from tabstat.plans.payments import CURRENT_SQL
 from tabstat.sources.snapshots import MergeTable, work_location
 from tabstat.sources.tables import TRANSACTIONS_SCHEMA
 from tabstat.plans.ingest import payment_state_table
@@ -64,6 +65,11 @@ def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _state_run(spark, root, "payment-stream").read(spark)
 
 
+TRANSACTION_STREAM_INGEST_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
+
+_HOUR_SQL = "TIMESTAMP '2026-01-01 00:00:00' + to_seconds(CAST(floor(transaction_dt / 3600) * 3600 AS BIGINT))"
+
+
 def hourly_counts(current: DataFrame) -> DataFrame:
     """Payments, frauds and amount total per event hour of current payments."""
     return current.groupBy(event_hour().alias("hour_start")).agg(
@@ -77,6 +83,14 @@ def hourly_fraud_stream(spark: SparkSession, root: str) -> DataFrame:
     return hourly_counts(_state_run(spark, root, "hourly-fraud-stream").read(spark))
 
 
+HOURLY_FRAUD_STREAM_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT {_HOUR_SQL} AS hour_start, count(*) AS n_payments, count(*) FILTER (WHERE is_fraud = 1) AS n_fraud,
+  sum(transaction_amt) FILTER (WHERE NOT isnan(transaction_amt)) AS amount_total
+FROM cur GROUP BY 1
+"""
+
+
 def velocity_alerts(current: DataFrame, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
     """(card, event hour) pairs with at least ``threshold`` payments.
 
@@ -94,6 +108,12 @@ def card_velocity_stream(spark: SparkSession, root: str) -> DataFrame:
     return velocity_alerts(_state_run(spark, root, "card-velocity-stream").read(spark))
 
 
+CARD_VELOCITY_STREAM_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT card1, {_HOUR_SQL} AS hour_start, count(*) AS n_payments FROM cur GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
+
 def delivery_table(location: str, id_range: int = 1_000_000) -> MergeTable:
     """Deliveries keyed by (transaction_id, received_at): exact re-deliveries
     collapse, corrected versions stay separate."""
@@ -124,6 +144,14 @@ def deliveries_per_product_day(deliveries: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_DELIVERY_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT ON (transaction_id, received_at) * FROM transactions)
+SELECT upper(trim(product_cd)) AS product, CAST(received_at AS DATE) AS delivery_date, count(*) AS n_deliveries,
+  count(DISTINCT transaction_id) AS n_payments, sum(transaction_amt) FILTER (WHERE NOT isnan(transaction_amt)) AS amount_total
+FROM d GROUP BY 1, 2
+"""
+
+
 def run_delivery_stream(spark: SparkSession, feed_folder: str, table_location: str, checkpoint_location: str, pattern: str = "transactions*.parquet", max_files_per_trigger: int | None = None) -> MergeTable:
     table = delivery_table(table_location)
     stream = read_feed(spark, feed_folder, pattern, max_files_per_trigger)
