@@ -91,34 +91,25 @@ def ranked_values(
     )
 
     # Pass 2: for every value, its "below" slot and the brackets holding it.
+    # Plain conditional expressions (the bracket count is small and fixed)
+    # keep this inside generated code; empty slots are NULL and dropped.
     nb = len(qs)
     x = F.col("x")
-    below_slot = F.size(F.filter("los", lambda lo: lo <= x))
-    inside = F.transform(
-        F.filter(
-            F.sequence(F.lit(0), F.lit(nb - 1)),
-            lambda i: (F.get("los", i) <= x) & (x <= F.get("his", i)),
-        ),
-        lambda i: F.struct(F.lit(1).alias("kind"), i.alias("idx"), x.alias("v")),
-    )
-    items = F.when(
-        F.col("small"),
-        F.array(F.struct(F.lit(1).alias("kind"), F.lit(0).alias("idx"), x.alias("v"))),
-    ).otherwise(
-        F.concat(
-            F.array(
-                F.struct(
-                    F.lit(0).alias("kind"),
-                    below_slot.alias("idx"),
-                    F.lit(None).cast("double").alias("v"),
-                )
-            ),
-            inside,
-        )
-    )
+    lo_i = [F.col("los")[i] for i in range(nb)]
+    hi_i = [F.col("his")[i] for i in range(nb)]
+    below_slot = sum((F.when(lo_i[i] <= x, 1).otherwise(0) for i in range(1, nb)), F.when(lo_i[0] <= x, 1).otherwise(0))
+
+    def item(kind, idx, v):
+        return F.struct(F.lit(kind).alias("kind"), idx.alias("idx"), v.cast("double").alias("v"))
+
+    first = F.when(F.col("small"), item(1, F.lit(0), x)).otherwise(item(0, below_slot, F.lit(None)))
+    rest = [F.when(~F.col("small") & (lo_i[i] <= x) & (x <= hi_i[i]), item(1, F.lit(i), x)) for i in range(nb)]
+    items = F.array(first, *rest)
     counted = (
         long.join(brackets, on=keys, how="inner")
-        .select(*keys, F.inline(items))
+        .select(*keys, F.explode(items).alias("_it"))
+        .where(F.col("_it").isNotNull())
+        .select(*keys, "_it.kind", "_it.idx", "_it.v")
         .groupBy(*keys, "kind", "idx", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
