@@ -8,7 +8,7 @@ key) with a partial group limit before the shuffle.
 
 Each job takes the session and the folder holding the tables and returns a
 DataFrame.  ``*_SQL`` constants state the same result in SQL over views
-named like the tables; the tests run them on DuckDB as a reference.
+named like the tables; the tests run them on DuckDB and compare.
 """
 
 from __future__ import annotations

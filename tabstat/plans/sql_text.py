@@ -1,4 +1,4 @@
-"""Builders for reference SQL texts (views named like the tables).
+"""Builders for expected-result SQL texts (views named like the tables).
 
 The jobs' ``*_SQL`` constants state their results in plain SQL; the tests
 run them on DuckDB over the same tables and compare.

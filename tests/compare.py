@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result."""
+"""Helpers to compare a Spark result with the result of its expected SQL on DuckDB."""
 
 from __future__ import annotations
 
