@@ -13,8 +13,8 @@ Counts, weights and refinement are learned online: a task predicts the next
 piece of its texts from what it has counted, corrects the weights by the error,
 then counts the piece.  The tasks' tables are summed, their weights averaged.
 
-All bits of a byte depend on the last seven bytes only.  Each distinct run of
-seven bytes in a piece is therefore worked out once, however often it occurs.
+All bits of a byte depend on the last six bytes only.  Each distinct run of six
+bytes in a piece is therefore worked out once, however often it occurs.
 
 Beside the model stands a plain baseline over word counts.  Their number grows
 with the texts, so they are never gathered in one place: each block of texts
@@ -37,12 +37,12 @@ from pyspark.sql import types as T
 
 from tabstat.llm.batches import read_table, slices, texts, with_columns
 
-# Bytes of context of each predictor.
-ORDERS = (0, 1, 2, 3, 4, 6)
-# Each predictor has 2 ** TABLE_BITS pairs of counts (8 MB), shared by the
-# contexts that fall on the same place.
-TABLE_BITS = 20
-_PARTS = 32
+# Bytes of context of each predictor, and the bits that number the places of its
+# table.  A place holds two counts (8 bytes), shared by the contexts that fall on
+# it; all tables take 84 MB.
+ORDERS = {1: 16, 2: 19, 3: 21, 4: 22, 5: 22}
+# Places that are sent as one row.
+_PART = 1 << 16
 _LAST = 0xFF  # ends a text; not a byte of UTF-8
 _STEPS = 33  # of the guess, in the refinement
 _GATES = 8 * (len(ORDERS) + 1)
@@ -54,17 +54,17 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def runs(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts, A-Z as a-z and ends included, the last seven
+    """For every byte of the texts, A-Z as a-z and ends included, the last six
     bytes as one number; and where each text ends."""
     data = [t.encode().lower() + b"\xff" for t in batch]
     ends = np.cumsum([len(d) for d in data])
     flat = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     keys = flat.copy()
-    for back in range(1, 7):
+    for back in range(1, 6):
         keys[back:] |= flat[:-back] << (8 * back)
     # A text starts without a context.
     for start in np.concatenate([[0], ends[:-1]]):
-        for at in range(start, min(start + 6, len(keys))):
+        for at in range(start, min(start + 5, len(keys))):
             keys[at] &= (1 << (8 * (at - start + 1))) - 1
     return keys, ends
 
@@ -73,23 +73,24 @@ class ContextMixer:
     """Counts, weights and refinement of the model."""
 
     def __init__(self) -> None:
-        self.counts = np.zeros((len(ORDERS), 2, 1 << TABLE_BITS), np.float32)
+        # How often the bit was 0 (even entries) and 1 (odd entries) at each place.
+        self.counts = [np.zeros(2 << bits, np.float32) for bits in ORDERS.values()]
         self.weights = np.full((_GATES, len(ORDERS)), 0.4)
         self.refined = np.zeros((_GATES, _STEPS, 2))
 
-    def bits(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def bits(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
         """For each bit of the byte: its number, its value, and each predictor's place for it."""
         byte = keys & 0xFF
         contexts = [((keys >> 8) & ((1 << (8 * order)) - 1)) * 0x2545F4914F6CDD1D + order for order in ORDERS]
         for bit in range(8):
             node = (1 << bit) | (byte >> (8 - bit))
-            places = [((c + node) * -0x61C8864680B583EB) >> (64 - TABLE_BITS) & ((1 << TABLE_BITS) - 1) for c in contexts]
-            yield bit, (byte >> (7 - bit)) & 1, np.array(places)
+            hashes = [(c + node) * -0x61C8864680B583EB for c in contexts]
+            yield bit, (byte >> (7 - bit)) & 1, [2 * (h >> (64 - bits) & ((1 << bits) - 1)) for h, bits in zip(hashes, ORDERS.values())]
 
-    def guess(self, bit: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def guess(self, bit: int, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' guesses on the logistic scale, the gate, and the mixed guess."""
-        zeros = np.array([table[0][place] for table, place in zip(self.counts, places)])
-        ones = np.array([table[1][place] for table, place in zip(self.counts, places)])
+        zeros = np.array([table[place] for table, place in zip(self.counts, places)])
+        ones = np.array([table[place + 1] for table, place in zip(self.counts, places)])
         single = np.log((ones + 0.2) / (zeros + 0.2)).astype(float)
         gate = bit * (len(ORDERS) + 1) + np.count_nonzero(ones + zeros, axis=0)
         return single, gate, np.clip(np.einsum("on,no->n", single, self.weights[gate]), -12, 12)
@@ -103,7 +104,7 @@ class ContextMixer:
 
     def learn(self, keys: np.ndarray, times: np.ndarray) -> None:
         """Predict distinct runs that occurred ``times`` often, correct the weights, then count them."""
-        known = self.counts[0].any()
+        known, added = self.counts[0].any(), times.astype(np.float32)
         for bit, value, places in self.bits(keys):
             if known:
                 single, gate, mixed = self.guess(bit, places)
@@ -113,11 +114,13 @@ class ContextMixer:
                     at = gate == g
                     x = single[:, at]
                     curve = (x * spread[at]) @ x.T + np.eye(len(ORDERS)) * (20 + 0.02 * times[at].sum())
-                    self.weights[g] += np.linalg.solve(curve, x @ error[at])
+                    # Bits that are almost sure have next to no curve; small steps keep them in place.
+                    step = np.clip(np.linalg.solve(curve, x @ error[at]), -0.1, 0.1)
+                    self.weights[g] = np.clip(self.weights[g] + step, -0.5, 1.5)
                 step = np.rint((mixed + 12) * (_STEPS - 1) / 24).astype(int)
                 np.add.at(self.refined, (gate, step, value), times)
             for table, place in zip(self.counts, places):
-                np.add.at(table, (value, place), times)
+                np.add.at(table, place + value, added)
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of each run's last byte after the others."""
@@ -149,9 +152,10 @@ def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
                 seen, limit = seen + len(keys), min(_PIECE, 2 * limit)
         if seen:
             for order, table in enumerate(mixer.counts):
-                for number, data in enumerate(np.split(table, _PARTS, axis=1)):
-                    packed = zlib.compress(data.tobytes(), 1)
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([order * _PARTS + number], pa.int32()), "data": [packed]})
+                for start in range(0, len(table), 2 * _PART):
+                    packed = zlib.compress(table[start : start + 2 * _PART].tobytes(), 1)
+                    part = pa.array([order << 16 | start // (2 * _PART)], pa.int32())
+                    yield pa.RecordBatch.from_pydict({"part": part, "data": [packed]})
             rest = np.concatenate([[seen], (mixer.weights * seen).ravel(), mixer.refined.ravel()])
             yield pa.RecordBatch.from_pydict({"part": pa.array([-1], pa.int32()), "data": [zlib.compress(rest.tobytes(), 1)]})
 
@@ -165,7 +169,7 @@ def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
     schema = "part int, data binary"
     found = docs.select(text_col).mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema)
     mixer = ContextMixer()
-    # Tables of fixed size: 48 MB in all, whatever the number of texts.
+    # Tables of fixed size, whatever the number of texts.
     for part, data in found.toLocalIterator():
         if part < 0:
             rest = np.frombuffer(data)
@@ -173,9 +177,8 @@ def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
             mixer.weights = (rest[1:cut] / rest[0]).reshape(mixer.weights.shape)
             mixer.refined = rest[cut:].reshape(mixer.refined.shape)
         else:
-            width = (1 << TABLE_BITS) // _PARTS
-            start = part % _PARTS * width
-            mixer.counts[part // _PARTS][:, start : start + width] = np.frombuffer(data, np.float32).reshape(2, width)
+            start = (part & 0xFFFF) * 2 * _PART
+            mixer.counts[part >> 16][start : start + 2 * _PART] = np.frombuffer(data, np.float32)
     return mixer
 
 
