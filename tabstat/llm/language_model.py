@@ -39,14 +39,16 @@ from tabstat.llm.batches import read_table, slices, texts, with_columns
 
 # Bytes of context of each predictor, and the bits that number the places of its
 # table.  A place holds two counts (8 bytes), shared by the contexts that fall on
-# it; all tables take 84 MB.
+# it.  All tables take 88 MB while they are learned, and 22 MB as they are used.
 ORDERS = {1: 16, 2: 19, 3: 21, 4: 22, 5: 22}
 # Places that are sent as one row.
 _PART = 1 << 16
 _LAST = 0xFF  # ends a text; not a byte of UTF-8
 _STEPS = 33  # of the guess, in the refinement
 _GATES = 8 * (len(ORDERS) + 1)
-_PIECE = 8_000_000
+# Text bytes that are worked on at once; less in a task's first pieces, so that it
+# soon has something to predict from.
+_PIECE, _FIRST = 16_000_000, 500_000
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -69,12 +71,20 @@ def runs(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return keys, ends
 
 
+def _guesses(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """A predictor's guess on the logistic scale; exactly 0 only where nothing was counted."""
+    guess = np.log((ones + 0.2) / (zeros + 0.2))
+    guess[(guess == 0) & (ones > 0)] = 1e-3
+    return guess
+
+
 class ContextMixer:
     """Counts, weights and refinement of the model."""
 
     def __init__(self) -> None:
         # How often the bit was 0 (even entries) and 1 (odd entries) at each place.
         self.counts = [np.zeros(2 << bits, np.float32) for bits in ORDERS.values()]
+        self.fixed: list[np.ndarray] = []
         self.weights = np.full((_GATES, len(ORDERS)), 0.4)
         self.refined = np.zeros((_GATES, _STEPS, 2))
 
@@ -89,10 +99,11 @@ class ContextMixer:
 
     def guess(self, bit: int, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' guesses on the logistic scale, the gate, and the mixed guess."""
-        zeros = np.array([table[place] for table, place in zip(self.counts, places)])
-        ones = np.array([table[place + 1] for table, place in zip(self.counts, places)])
-        single = np.log((ones + 0.2) / (zeros + 0.2)).astype(float)
-        gate = bit * (len(ORDERS) + 1) + np.count_nonzero(ones + zeros, axis=0)
+        if self.fixed:
+            single = np.array([table[place >> 1] for table, place in zip(self.fixed, places)], float)
+        else:
+            single = np.array([_guesses(table[place], table[place + 1]) for table, place in zip(self.counts, places)], float)
+        gate = bit * (len(ORDERS) + 1) + np.count_nonzero(single, axis=0)
         return single, gate, np.clip(np.einsum("on,no->n", single, self.weights[gate]), -12, 12)
 
     def refine(self, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
@@ -122,6 +133,11 @@ class ContextMixer:
             for table, place in zip(self.counts, places):
                 np.add.at(table, place + value, added)
 
+    def fix(self) -> None:
+        """End learning: keep the guesses instead of the counts, in a quarter of the space."""
+        self.fixed = [_guesses(table[0::2], table[1::2]).astype(np.float16) for table in self.counts]
+        self.counts = []
+
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of each run's last byte after the others."""
         total = np.zeros(len(keys))
@@ -139,17 +155,30 @@ class ContextMixer:
         return np.diff(sums[np.concatenate([[0], ends])])
 
 
+def growing_pieces(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[list[str]]:
+    """The texts in pieces, each up to twice as large as the one before it."""
+    piece, size, limit = [], 0, _FIRST
+    for batch in batches:
+        for part in slices(batch, text_col, _FIRST):
+            piece += texts(part, text_col)
+            size += part.column(text_col).nbytes
+            if size >= limit:
+                yield piece
+                piece, size, limit = [], 0, min(_PIECE, 2 * limit)
+    if piece:
+        yield piece
+
+
 def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
     """Learn from all texts: one model per task, added up by parts of their tables."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen, limit = ContextMixer(), 0, _PIECE // 32
-        for batch in batches:
-            for part in slices(batch, text_col, limit):
-                keys, _ = runs(texts(part, text_col))
-                at, distinct = pd.factorize(keys)
-                mixer.learn(distinct, np.bincount(at).astype(float))
-                seen, limit = seen + len(keys), min(_PIECE, 2 * limit)
+        mixer, seen = ContextMixer(), 0
+        for piece in growing_pieces(batches, text_col):
+            keys, _ = runs(piece)
+            at, distinct = pd.factorize(keys)
+            mixer.learn(distinct, np.bincount(at).astype(float))
+            seen += len(keys)
         if seen:
             for order, table in enumerate(mixer.counts):
                 for start in range(0, len(table), 2 * _PART):
@@ -179,6 +208,7 @@ def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
         else:
             start = (part & 0xFFFF) * 2 * _PART
             mixer.counts[part >> 16][start : start + 2 * _PART] = np.frombuffer(data, np.float32)
+    mixer.fix()
     return mixer
 
 
@@ -197,49 +227,53 @@ def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str)
                 at, distinct = pd.factorize(np.array([w for some in words for w in some], object))
                 learned = np.repeat(part.column(learned_col).to_numpy(zero_copy_only=False).astype(bool), sizes)
                 times = np.bincount(at[learned], minlength=len(distinct))
-                data = [p.astype(np.uint32).tobytes() for p in np.split(at, np.cumsum(sizes)[:-1])]
+                data = [zlib.compress(p.astype(np.uint32).tobytes(), 1) for p in np.split(at, np.cumsum(sizes)[:-1])]
                 rows = len(data)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([block] * (rows + 1), pa.int64()),
                         pa.concat_arrays([part.column(id_col), pa.nulls(1, part.column(id_col).type)]),
                         pa.array(data + [None], pa.binary()),
-                        pa.array([None] * rows + [distinct.tolist()], pa.list_(pa.binary())),
-                        pa.array([None] * rows + [times], pa.list_(pa.int64())),
+                        pa.array([None] * rows + [b"\n".join(distinct).decode()], pa.string()),
+                        pa.array([None] * rows + [times], pa.list_(pa.int32())),
                     ],
                     ["block", "id", "numbers", "words", "times"],
                 )
                 block += 1
 
-    blocks = docs.select(id_col, text_col, learned_col).mapInArrow(
-        number, f"block long, id {kind}, numbers binary, words array<binary>, times array<long>"
-    ).checkpoint()
-    words = blocks.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "times")).alias("number", "word"))
-    words = words.select("block", "number", F.col("word.words").alias("word"), F.col("word.times").alias("times"))
+    schema = f"block long, id {kind}, numbers binary, words string, times array<int>"
+    blocks = docs.select(id_col, text_col, learned_col).mapInArrow(number, schema).checkpoint()
+    words = blocks.where("words is not null").select("block", "times", F.posexplode(F.split("words", "\n")).alias("number", "word"))
+    words = words.select("block", "number", "word", F.get("times", "number").alias("times"))
     same = Window.partitionBy("word")
-    counted = words.select("block", "number", F.sum("times").over(same).alias("count"), F.row_number().over(same.orderBy("block")).alias("turn"))
-    counted = counted.checkpoint()
-    tokens, distinct = counted.where("turn = 1 and count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    first = F.row_number().over(same.orderBy("block")) == 1
+    counted = words.select("block", "number", F.sum("times").over(same).alias("count"), first.alias("first"))
 
     def score(texts_of: pa.Table, answers: pa.Table) -> pa.Table:
         count = np.zeros(answers.num_rows)
         count[answers.column("number").to_numpy()] = answers.column("count").to_numpy()
-        chance = np.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))
-        numbers = [np.frombuffer(n, np.uint32) for n in texts_of.column("numbers").to_pylist()]
+        # Words that this block is the first to have, so that each counts once.
+        distinct = np.count_nonzero(answers.column("first").to_numpy() & (answers.column("count").to_numpy() > 0))
+        weight = np.log10(count + 0.1)
+        numbers = [np.frombuffer(zlib.decompress(n), np.uint32) for n in texts_of.column("numbers").to_pylist()]
         return pa.table(
             {
                 "id": texts_of.column("id"),
                 "n_tokens": pa.array([len(n) for n in numbers], pa.int64()),
                 "n_known": pa.array([int(np.count_nonzero(count[n])) for n in numbers], pa.int64()),
-                "base_score": pa.array([float(chance[n].sum()) for n in numbers], pa.float64()),
+                "weight": pa.array([float(weight[n].sum()) for n in numbers], pa.float64()),
+                "new_words": pa.array([distinct] + [0] * (len(numbers) - 1), pa.int64()),
             }
         )
 
     numbers = blocks.where("numbers is not null").select("block", "id", "numbers").groupBy("block")
-    scored = numbers.cogroup(counted.select("block", "number", "count").groupBy("block")).applyInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, base_score double"
-    )
-    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
+    scored = numbers.cogroup(counted.groupBy("block")).applyInArrow(
+        score, f"id {kind}, n_tokens long, n_known long, weight double, new_words long"
+    ).checkpoint()
+    distinct = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
+    tokens = blocks.agg(F.coalesce(F.sum(F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
+    base = F.col("weight") - F.col("n_tokens") * math.log10(tokens + 0.1 * (distinct + 1))
+    return scored.select("id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"))
 
 
 def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
