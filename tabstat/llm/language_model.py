@@ -48,7 +48,7 @@ _STEPS = 33  # of the guess, in the refinement
 _GATES = 8 * (len(ORDERS) + 1)
 # Text bytes that are worked on at once; less in a task's first pieces, so that it
 # soon has something to predict from.
-_PIECE, _FIRST = 16_000_000, 500_000
+_PIECE, _FIRST = 12_000_000, 1_000_000
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
