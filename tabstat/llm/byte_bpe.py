@@ -40,7 +40,7 @@ _CUT = re.compile(r" (?<!\s )")
 _RUN = r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)"
 _PLAIN = re.compile(f" {_RUN}(?:(\\n){_RUN})?")
 # Pieces up to this length are remembered, up to this many at a time.
-_SHORT, _REMEMBERED = 48, 500_000
+_SHORT, _REMEMBERED = 48, 200_000
 
 
 def default_vocabulary() -> str:
@@ -102,7 +102,7 @@ def build_tokenizer(tokens: list[bytes]) -> str:
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary, as a task uses it."""
+    """Encoder of one vocabulary, as a task uses it."""
 
     def __init__(self, definition: str, tokens: list[bytes]):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -155,10 +155,10 @@ class ByteBpe:
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         return character[np.cumsum(self.sizes[ids]) - self.sizes[ids]]
 
-    def decode(self, ids) -> bytes:
-        """The bytes that the ids stand for."""
-        tokens = self.tokens
-        return b"".join([tokens[i] for i in ids])
+
+def decode_ids(ids, tokens) -> bytes:
+    """The bytes that the ids stand for."""
+    return b"".join([tokens[i] for i in ids])
 
 
 @lru_cache(maxsize=2)
@@ -220,14 +220,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str =
     character have been joined by then.
     """
     schema = T.StructType([f for f in encoded.schema.fields if f.name != bytes_col] + [T.StructField(bytes_col, T.BinaryType())])
-    names = [f.name for f in schema.fields[:-1]]
+    names, tokens = [f.name for f in schema.fields[:-1]], vocabulary.tokens
 
     def run(batches):
-        codec = vocabulary.codec()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                data = [codec.decode(ids or ()) for ids in part.column(ids_col).to_pylist()]
+                data = [decode_ids(ids or (), tokens) for ids in part.column(ids_col).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + [pa.array(data, pa.binary())], names + [bytes_col])
 
     return encoded.mapInArrow(run, schema)

@@ -6,7 +6,9 @@ Most documents have no copy, so their texts need not travel.  Each partition
 coded gaps of about two bits more than their information.  An owner answers
 each sender with a bitmap: which of its fingerprints another sender has too.
 Only the documents marked there, or repeated within their partition, are
-suspects; only their texts are shuffled, and compared byte by byte.
+suspects; only their texts are compared, byte by byte.  Finding these texts by
+id moves no others while the suspects' ids are few enough to be sent to every
+task; beyond that Spark sorts the documents by id once.
 """
 
 from __future__ import annotations
@@ -143,9 +145,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     suspects = rows.select("id", "print", "sender").groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(_suspects, f"id {kind}")
     suspects = suspects.distinct().checkpoint()
 
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _UPPER, _LOWER)
-    checked = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(suspects, "id", "left_semi")
-    groups = checked.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    checked = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(suspects, "id", "left_semi")
+    groups = checked.groupBy(F.translate("text", _UPPER, _LOWER).alias("text")).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.where("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
     return rows.join(groups, "digest", "left").select(
         F.col("id").alias(id_col),

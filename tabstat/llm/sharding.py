@@ -67,11 +67,13 @@ def propagate(linked: DataFrame, shards: int, quota: float, rounds: int, id_col:
         if not any(wanted):
             break
         share = [min(1.0, free / rows) if rows else 0.0 for free, rows in zip(room, wanted)]
-        moving = F.col("to").isNotNull() & (_draw(F.col(id_col), F.lit(turn)) < _values(share, F.coalesce("to", F.lit(0))))
+        # Groups move as one, unless they are so large that they would overfill the shard.
+        lot = F.when(F.col("rows") > quota / 20, _draw(F.col(id_col), F.lit(turn))).otherwise(_draw(F.col(group_col), F.lit(turn)))
+        moving = F.col("to").isNotNull() & (lot < _values(share, F.coalesce("to", F.lit(0))))
         linked = (
-            linked.join(moves.drop("rows"), [group_col, "shard"], "left")
+            linked.join(moves, [group_col, "shard"], "left")
             .withColumn("shard", F.when(moving, F.col("to")).otherwise(F.col("shard")))
-            .drop("to")
+            .drop("to", "rows")
             .checkpoint()
         )
     return linked
