@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +67,22 @@ def one_hot_encoder(indexed_cols: Sequence[str]) -> OneHotEncoder:
 
 
 def one_hot(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Index then one-hot encode; adds ``<c>_indexed`` and ``<c>_indexed_encoded``."""
-    model = Pipeline(stages=[string_indexer(cols), one_hot_encoder([f"{c}_indexed" for c in cols])]).fit(df)
-    return model.transform(df)
+    """Index then one-hot encode; adds ``<c>_indexed`` and ``<c>_indexed_encoded``.
+
+    A column with a single category has nothing to tell apart and gets an
+    empty vector.
+    """
+    index = string_indexer(cols).fit(df)
+    varied = _varied(cols, index)
+    out = index.transform(df)
+    if varied:
+        out = one_hot_encoder([f"{c}_indexed" for c in varied]).fit(out).transform(out)
+    empty = array_to_vector(F.array().cast("array<double>"))
+    return out.withColumns({f"{c}_indexed_encoded": empty for c in cols if c not in varied})
+
+
+def _varied(cols: Sequence[str], index: StringIndexerModel) -> list[str]:
+    return [c for c, labels in zip(cols, index.labelsArray) if len(labels) > 1]
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -77,24 +90,24 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
-def encoding_pipeline(categorical: Sequence[str], continuous: Sequence[str]) -> Pipeline:
-    """Index, one-hot and assemble: encoded blocks first, then the numbers."""
-    indexed = [f"{c}_indexed" for c in categorical]
-    encoded = [f"{c}_encoded" for c in indexed]
-    return Pipeline(
-        stages=[
-            string_indexer(categorical),
-            one_hot_encoder(indexed),
-            VectorAssembler(inputCols=encoded + list(continuous), outputCol="features"),
-        ]
-    )
+def fit_encoding(df: DataFrame, categorical: Sequence[str], continuous: Sequence[str]) -> PipelineModel:
+    """Index, one-hot and assemble: encoded blocks first, then the numbers.
+
+    A category column with k values in ``df`` has a block of k - 1 slots, none
+    for a single value.
+    """
+    index = string_indexer(categorical).fit(df)
+    indexed = [f"{c}_indexed" for c in _varied(categorical, index)]
+    encoder = [one_hot_encoder(indexed)] if indexed else []
+    parts = [f"{c}_encoded" for c in indexed] + list(continuous)
+    return Pipeline(stages=[index, *encoder, VectorAssembler(inputCols=parts, outputCol="features")]).fit(df)
 
 
 def encode_supervised(
     df: DataFrame, id_col: str, categorical: Sequence[str], continuous: Sequence[str], label: str
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit the encoding on ``df``; return it and ``(id, features, label)``."""
-    model = encoding_pipeline(categorical, continuous).fit(df)
+    model = fit_encoding(df, categorical, continuous)
     out = model.transform(df).select(id_col, "features", F.col(label).cast("double").alias("label"))
     return model, out
 
@@ -103,7 +116,7 @@ def encode_unsupervised(
     df: DataFrame, id_col: str, categorical: Sequence[str], continuous: Sequence[str]
 ) -> tuple[PipelineModel, DataFrame]:
     """Like :func:`encode_supervised` without a label: ``(id, features)``."""
-    model = encoding_pipeline(categorical, continuous).fit(df)
+    model = fit_encoding(df, categorical, continuous)
     return model, model.transform(df).select(id_col, "features")
 
 

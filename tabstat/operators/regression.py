@@ -13,6 +13,8 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.errors import UnsupportedOperationException
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -20,6 +22,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +78,7 @@ def predict(model, df: DataFrame) -> DataFrame:
 def _safe_list(getter):
     try:
         return [None if (v is None or (isinstance(v, float) and math.isnan(v))) else float(v) for v in getter()]
-    except Exception:
+    except UnsupportedOperationException:
         return None
 
 
@@ -98,6 +101,22 @@ def coefficient_table(spark: SparkSession, model, names: Sequence[str]) -> DataF
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double")
 
 
+def linear_coefficients(train: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Coefficient table of a least-squares fit on ``features`` and ``label``.
+
+    The slope of a constant feature cannot be told from the intercept: it is 0
+    without inference, and all other terms are those of a fit without it.
+    """
+    spread = train.select(Summarizer.variance(F.col("features")).alias("variance")).first().variance
+    varied = [i for i, v in enumerate(spread) if v > 0]
+    if not varied or len(varied) == len(names):
+        return coefficient_table(train.sparkSession, fit_linear(train), names)
+    some = VectorSlicer(inputCol="features", outputCol="varied", indices=varied).transform(train)
+    found = coefficient_table(train.sparkSession, fit_linear(some, features_col="varied"), [names[i] for i in varied])
+    rows = {r.term: tuple(r) for r in found.collect()}
+    return train.sparkSession.createDataFrame([rows.get(t, (t, 0.0, None, None, None)) for t in [*names, "intercept"]], found.schema)
+
+
 def training_metrics(spark: SparkSession, model) -> DataFrame:
     """Training ``(mse, rmse, r2, n_train)`` of a least-squares fit."""
     s = model.summary

@@ -164,8 +164,8 @@ def _fit_linear(spark: SparkSession, root: str):
 
 def ad_linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares coefficients with standard errors, t and p values."""
-    model, _ = _fit_linear(spark, root)
-    return regression.coefficient_table(spark, model, BUDGETS)
+    train, _ = split_examples(spark, root)
+    return regression.linear_coefficients(train, BUDGETS)
 
 
 def ad_linear_training_metrics(spark: SparkSession, root: str) -> DataFrame:

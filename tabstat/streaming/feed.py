@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabstat.sources.tables import TRANSACTIONS_SCHEMA
 
 
-def read_feed(spark: SparkSession, folder: str, pattern: str = "transactions*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the delivery files in ``folder`` matching ``pattern``."""
+def read_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the delivery files in ``folder`` matching ``pattern``.
+
+    ``folder`` may be a pattern, which then also matches tables of one file.
+    """
     reader = spark.readStream.schema(TRANSACTIONS_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

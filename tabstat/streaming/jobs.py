@@ -25,7 +25,7 @@ from tabstat.functions.columns import event_hour, normalise_code, present_or_nul
 from tabstat.plans import fraud
 from tabstat.plans.payments import CURRENT_SQL
 from tabstat.sources.snapshots import MergeTable, work_location
-from tabstat.sources.tables import TRANSACTIONS_SCHEMA
+from tabstat.sources.tables import TRANSACTIONS_SCHEMA, table_path
 from tabstat.plans.ingest import payment_state_table
 from tabstat.streaming.feed import read_feed, run_to_completion
 
@@ -34,7 +34,12 @@ VELOCITY_THRESHOLD = 10
 
 
 def _feed_folder(root: str) -> str:
-    return root.rstrip("/")
+    """The payment table itself, whether it is one file or a folder of parts.
+
+    Spark streams plain paths only if they are folders; a pattern may match either.
+    """
+    folder, name = table_path(root, "transactions").rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
 
 
 def run_payment_state_stream(
@@ -42,7 +47,7 @@ def run_payment_state_stream(
     feed_folder: str,
     state_location: str,
     checkpoint_location: str,
-    pattern: str = "transactions*.parquet",
+    pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     id_range: int = 1_000_000,
 ) -> MergeTable:
@@ -56,7 +61,7 @@ def run_payment_state_stream(
 def _state_run(spark: SparkSession, root: str, name: str) -> MergeTable:
     base = work_location(spark, name)
     return run_payment_state_stream(
-        spark, _feed_folder(root), f"{base}/state", f"{base}/checkpoint", pattern="transactions.parquet"
+        spark, _feed_folder(root), f"{base}/state", f"{base}/checkpoint"
     )
 
 
@@ -152,7 +157,7 @@ FROM d GROUP BY 1, 2
 """
 
 
-def run_delivery_stream(spark: SparkSession, feed_folder: str, table_location: str, checkpoint_location: str, pattern: str = "transactions*.parquet", max_files_per_trigger: int | None = None) -> MergeTable:
+def run_delivery_stream(spark: SparkSession, feed_folder: str, table_location: str, checkpoint_location: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> MergeTable:
     table = delivery_table(table_location)
     stream = read_feed(spark, feed_folder, pattern, max_files_per_trigger)
     run_to_completion(stream, lambda batch, _id: table.merge(batch), checkpoint_location)
@@ -161,7 +166,7 @@ def run_delivery_stream(spark: SparkSession, feed_folder: str, table_location: s
 
 def product_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "product-delivery-stream")
-    table = run_delivery_stream(spark, _feed_folder(root), f"{base}/deliveries", f"{base}/checkpoint", pattern="transactions.parquet")
+    table = run_delivery_stream(spark, _feed_folder(root), f"{base}/deliveries", f"{base}/checkpoint")
     return deliveries_per_product_day(table.read(spark))
 
 
@@ -187,7 +192,7 @@ def run_scoring_stream(
     model_location: str,
     scores_location: str,
     checkpoint_location: str,
-    pattern: str = "transactions*.parquet",
+    pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> MergeTable:
     """Score each micro-batch's newest versions with the saved fraud model
@@ -219,6 +224,6 @@ def fraud_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "fraud-stream-scoring")
     fraud.train_fraud_model(spark, root, f"{base}/model")
     table = run_scoring_stream(
-        spark, _feed_folder(root), f"{base}/model", f"{base}/scores", f"{base}/checkpoint", pattern="transactions.parquet"
+        spark, _feed_folder(root), f"{base}/model", f"{base}/scores", f"{base}/checkpoint"
     )
     return current_scores(table, spark)
