@@ -23,10 +23,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``limit`` bytes of ``column``."""
+    """Cut a batch so that each part holds about ``limit`` bytes, or list items, of ``column``."""
     if batch.num_rows == 0:
         return
-    size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+    size = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(size, dtype=np.int64) // limit
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):

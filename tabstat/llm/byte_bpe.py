@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,9 +157,11 @@ class ByteBpe:
         return character[np.cumsum(self.sizes[ids]) - self.sizes[ids]]
 
 
-def decode_ids(ids, tokens) -> bytes:
-    """The bytes that the ids stand for."""
-    return b"".join([tokens[i] for i in ids])
+def decode_lists(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
+    """The bytes that each list of ids stands for; a NULL list has none."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), b"")
 
 
 @lru_cache(maxsize=2)
@@ -185,20 +188,30 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids", starts_col: str | None = "token_starts"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    starts_col: str | None = "token_starts",
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add the token ids of each text and, unless ``starts_col`` is None, the
     index of the character where each token starts.
 
-    A NULL or empty text has an empty list.  Other columns pass through; a
-    column with the name of an added one is replaced.
+    With ``decoded_col`` the ids are decoded again in the same pass, which
+    spares a second Python worker.  A NULL or empty text has an empty list.
+    Other columns pass through; a column with the name of an added one is
+    replaced.
     """
     added: dict[str, T.DataType] = {ids_col: T.ArrayType(T.IntegerType())}
     if starts_col:
         added[starts_col] = T.ArrayType(T.IntegerType())
+    if decoded_col:
+        added[decoded_col] = T.BinaryType()
 
     def task():
         codec = vocabulary.codec()
+        tokens = pa.array(codec.tokens, pa.binary())
 
         def encode(part: pa.RecordBatch) -> list:
             batch = texts(part, text_col)
@@ -206,6 +219,8 @@ def encode_documents(
             found = [_lists(ids)]
             if starts_col:
                 found.append(_lists([codec.starts(t, i) for t, i in zip(batch, ids)]))
+            if decoded_col:
+                found.append(decode_lists(found[0], tokens))
             return found
 
         return encode
@@ -219,17 +234,13 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str =
     Cast the column to string to read it as text: tokens that hold parts of a
     character have been joined by then.
     """
-    schema = T.StructType([f for f in encoded.schema.fields if f.name != bytes_col] + [T.StructField(bytes_col, T.BinaryType())])
-    names, tokens = [f.name for f in schema.fields[:-1]], vocabulary.tokens
+    known = vocabulary.tokens
 
-    def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                data = [decode_ids(ids or (), tokens) for ids in part.column(ids_col).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(n) for n in names] + [pa.array(data, pa.binary())], names + [bytes_col])
+    def task():
+        tokens = pa.array(known, pa.binary())
+        return lambda part: [decode_lists(part.column(ids_col), tokens)]
 
-    return encoded.mapInArrow(run, schema)
+    return with_columns(encoded, ids_col, {bytes_col: T.BinaryType()}, task)
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -239,13 +250,10 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     ``ids_sha256`` (over the decimal ids, joined by commas) lets two runs or two
     encoders be compared without shipping the ids.
     """
-    vocabulary = Vocabulary()
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs, vocabulary, starts_col=None).drop("text")
-    decoded = decode_documents(encoded, vocabulary)
-    return decoded.select(
+    return encode_documents(docs, Vocabulary(), starts_col=None, decoded_col="text").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"),
     )

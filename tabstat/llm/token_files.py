@@ -46,21 +46,26 @@ def count_document_tokens(blocks: DataFrame, separator: int, id_bytes: int = 2)
             )
 
     found = blocks.select("file", F.col("block").cast("long"), "tokens")
-    found = found.mapInArrow(scan, "file string, block long, size long, ends array<long>").checkpoint()
+    found = found.mapInArrow(scan, "file string, block long, size long, ends array<long>")
+    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
+    # The sums over earlier blocks need a few numbers a block, not its separators.
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("size").over(before), F.lit(0))
-    placed = found.withColumn("offset", offset).withColumn("ends", F.transform("ends", lambda e: e + F.col("offset")))
-    placed = placed.withColumn("last", F.try_element_at("ends", F.lit(-1)))
-    placed = placed.withColumn("first", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-    placed = placed.withColumn("start", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+    sums = found.select("file", "block", "row", "size", F.size("ends").alias("count"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    sums = sums.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    sums = sums.withColumn("last", F.col("last") + F.col("offset"))
+    sums = sums.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    sums = sums.withColumn("start", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+
+    placed = found.select("row", "ends").join(sums, "row")
+    placed = placed.withColumn("ends", F.transform("ends", lambda e: e + F.col("offset")))
 
     closed = placed.select("file", "first", "start", "ends", F.posexplode("ends").alias("at", "end"))
     start = F.when(F.col("at") == 0, F.col("start")).otherwise(F.try_element_at("ends", F.greatest("at", F.lit(1))) + 1)
     closed = closed.select("file", (F.col("first") + F.col("at")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens"))
 
-    files = placed.groupBy("file").agg(
-        F.sum(F.size("ends")).alias("document"), (F.coalesce(F.max("last"), F.lit(-1)) + 1).alias("start"), F.sum("size").alias("end")
+    files = sums.groupBy("file").agg(
+        F.sum("count").alias("document"), (F.coalesce(F.max("last"), F.lit(-1)) + 1).alias("start"), F.sum("size").alias("end")
     )
     opened = files.where("end > start").select("file", "document", "start", (F.col("end") - F.col("start")).alias("n_tokens"))
     return closed.unionByName(opened)

@@ -36,6 +36,8 @@ def test_encoder_equals_reference_library_and_round_trips(spark):
         assert r.token_ids == known.encode_ordinary(text) and bytes(r.decoded) == text.encode()
         offsets = known.decode_with_offsets(r.token_ids)[1] if text else []
         assert r.token_starts == offsets
+    same_pass = encode_documents(docs, vocabulary, starts_col=None, decoded_col="text").collect()
+    assert {r.doc_id: (r.token_ids, r.text) for r in same_pass} == {r.doc_id: (r.token_ids, r.decoded) for r in rows}
     assert encode_documents(docs.limit(0), vocabulary).count() == 0
 
 
