@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.llm.batches import read_table
-from tabstat.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
+from tabstat.llm.byte_bpe import Vocabulary, encode_documents
 from tabstat.llm.decontaminate import benchmark_passages
 from tabstat.llm.exact_dedup import exact_duplicates
 from tabstat.llm.quality import LIMIT, fit_quality, held_out
@@ -49,10 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    vocabulary = Vocabulary()
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary, starts_col=None).drop("text")
-    decoded = decode_documents(encoded, vocabulary)
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
+    encoded = encode_documents(docs.select("doc_id", "text"), Vocabulary(), starts_col=None, decoded_col="text")
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.col("text").cast("string").alias("text"))
 
 
 STAGES = [
