@@ -4,26 +4,25 @@ correlations, histograms and box-plot numbers.
 All statistics treat NULL and NaN as missing.  Percentiles interpolate
 linearly between sorted values at position p*(n-1).
 
-Exact order statistics are computed without ever holding a whole column in
-one task (which ``percentile`` would do):
-
-1. one aggregate gives, per column (and group), the count, min, max and an
-   approximate quantile sketch (``percentile_approx``) evaluated just below
-   and just above each wanted fraction;
-2. a second scan counts the values below each such bracket and groups the
-   values inside it by value (partial aggregation map-side);
-3. a window over the bracketed values only (about 8 / accuracy of the rows,
-   fewer when values tie) finds the value at the exact rank.
-
-Small inputs (at most four times the sketch accuracy per column) skip the
-sketch and bracket the whole range, which is just as exact.
+Exact order statistics come from repeated narrowing, so that no task ever
+holds or sorts a whole column:
+
+1. one aggregate gives, per column (and group), the count, min, max and from
+   a quantile sketch a bracket around each wanted rank;
+2. the next scan counts the values below and at both ends of each bracket,
+   which proves whether the rank lies inside.  The values between the ends are
+   collected if they are few, and sketched for a narrower bracket if not;
+3. this repeats until every rank is found: two scans up to about ten million
+   values, and one more for each further factor of twenty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +50,22 @@ def melt_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] =
 RankTarget = tuple[float, Callable[[Column], Column]]
 
 
+# Keys whose brackets are broadcast (a few hundred bytes each); more are joined by shuffle.
+BROADCAST_KEYS = 10_000
+# Copies of the brackets in that join, so that one key's values go to as many tasks.
+SALTS = 64
+# Steps that a bracket with too many values is divided into.
+STEPS = 100
+
+
+def _with_brackets(long: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    if brackets.count() <= BROADCAST_KEYS:
+        return long.join(F.broadcast(brackets), keys)
+    copies = brackets.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = long.withColumn("_salt", (F.monotonically_increasing_id() % SALTS).cast("int"))
+    return salted.join(copies, [*keys, "_salt"])
+
+
 def ranked_values(
     long: DataFrame,
     keys: Sequence[str],
@@ -64,82 +79,82 @@ def ranked_values(
     to ``rank / n`` used to bracket it.  Returns ``(*keys, n, target,
     value)``; keys without values are absent.
     """
-    keys = list(keys)
-    eps = 1.0 / accuracy
-    margin = 4.0 * eps
+    keys, few, x, n = list(keys), 4 * accuracy, F.col("x"), F.col("n")
     qs = sorted({q for q, _ in targets})
-    bracket_q = []
-    for q in qs:
-        bracket_q += [max(0.0, q - margin), min(1.0, q + margin)]
-    small_limit = 4 * accuracy
-
-    stats = long.groupBy(*keys).agg(
-        F.count("x").alias("n"),
-        F.min("x").alias("mn"),
-        F.max("x").alias("mx"),
-        F.percentile_approx("x", bracket_q, accuracy).alias("apx"),
-    )
-    small = F.col("n") <= small_limit
-    los = [F.when(small, F.col("mn")).otherwise(F.col("apx")[2 * i]) for i in range(len(qs))]
-    his = [F.when(small, F.col("mx")).otherwise(F.col("apx")[2 * i + 1]) for i in range(len(qs))]
-    brackets = stats.select(
-        *keys,
-        "n",
-        small.alias("small"),
-        F.array(*los).alias("los"),
-        F.array(*his).alias("his"),
-    )
+    margin = 4.0 / accuracy
+    ends = [end for q in qs for end in (max(0.0, q - margin), min(1.0, q + margin))]
 
-    # Pass 2: for every value, its "below" slot and the brackets holding it.
-    # Plain conditional expressions (the bracket count is small and fixed)
-    # keep this inside generated code; empty slots are NULL and dropped.
-    nb = len(qs)
-    x = F.col("x")
-    lo_i = [F.col("los")[i] for i in range(nb)]
-    hi_i = [F.col("his")[i] for i in range(nb)]
-    below_slot = sum((F.when(lo_i[i] <= x, 1).otherwise(0) for i in range(1, nb)), F.when(lo_i[0] <= x, 1).otherwise(0))
-
-    def item(kind, idx, v):
-        return F.struct(F.lit(kind).alias("kind"), idx.alias("idx"), v.cast("double").alias("v"))
-
-    first = F.when(F.col("small"), item(1, F.lit(0), x)).otherwise(item(0, below_slot, F.lit(None)))
-    rest = [F.when(~F.col("small") & (lo_i[i] <= x) & (x <= hi_i[i]), item(1, F.lit(i), x)) for i in range(nb)]
-    items = F.array(first, *rest)
-    counted = (
-        long.join(brackets, on=keys, how="inner")
-        .select(*keys, F.explode(items).alias("_it"))
-        .where(F.col("_it").isNotNull())
-        .select(*keys, "_it.kind", "_it.idx", "_it.v")
-        .groupBy(*keys, "kind", "idx", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    def bracket(i: int, lo: Column, hi: Column, most: Column) -> Column:
+        return F.struct(lo.alias("lo"), hi.alias("hi"), most.cast("double").alias("most")).alias(f"b{i}")
 
-    tstructs = [
-        F.struct(F.lit(t).alias("target"), F.lit(qs.index(q)).alias("b"), fn(F.col("n")).cast("long").alias("rank"))
-        for t, (q, fn) in enumerate(targets)
-    ]
-    tgt = brackets.select(*keys, "n", "small", F.inline(F.array(*tstructs)))
-    tgt = tgt.withColumn("b", F.when(F.col("small"), F.lit(0)).otherwise(F.col("b")))
-
-    below = counted.where("kind = 0").select(*keys, F.col("idx").alias("j"), "c")
-    bsel = tgt.select(*keys, "b").distinct()
-    c_below = (
-        bsel.join(below, on=keys, how="inner")
-        .where(F.col("j") <= F.col("b"))
-        .groupBy(*keys, "b")
-        .agg(F.sum("c").alias("c_below"))
-    )
-    inb = counted.where("kind = 1").select(*keys, F.col("idx").alias("b"), "v", "c")
-    w = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    inb = inb.withColumn("run", F.sum("c").over(w))
-    resolved = (
-        tgt.join(inb, on=[*keys, "b"], how="inner")
-        .join(c_below, on=[*keys, "b"], how="left")
-        .withColumn("cum", F.coalesce("c_below", F.lit(0)) + F.col("run"))
-        .groupBy(*keys, "n", "target")
-        .agg(F.min(F.when(F.col("cum") > F.col("rank"), F.col("v"))).alias("value"))
+    first = long.groupBy(*keys).agg(
+        F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"), F.percentile_approx("x", ends, accuracy).alias("apx")
     )
-    return resolved
+    whole = n <= few
+    brackets = first.select(
+        *keys, "n", "mn", "mx",
+        *[
+            bracket(
+                i,
+                F.when(whole, F.col("mn")).otherwise(F.col("apx")[2 * i]),
+                F.when(whole, F.col("mx")).otherwise(F.col("apx")[2 * i + 1]),
+                F.when(whole, n).otherwise(n * (10 / accuracy)),
+            )
+            for i in range(len(qs))
+        ],
+    ).checkpoint()
+
+    found = []
+    while not found or not brackets.isEmpty():
+        counts = []
+        for i in range(len(qs)):
+            lo, hi, most = (F.col(f"b{i}.{part}") for part in ("lo", "hi", "most"))
+            between = (lo < x) & (x < hi)
+            counts += [
+                F.first(f"b{i}").alias(f"b{i}"),
+                F.count_if(x < lo).alias(f"below{i}"),
+                F.count_if(x <= lo).alias(f"to_lo{i}"),
+                F.count_if(x < hi).alias(f"under{i}"),
+                F.count_if(x <= hi).alias(f"to_hi{i}"),
+                F.sort_array(F.collect_list(F.when(between & (most <= few), x))).alias(f"kept{i}"),
+                F.percentile_approx(
+                    F.when(between & (most > few), x), [k / STEPS for k in range(STEPS + 1)], DEFAULT_ACCURACY
+                ).alias(f"steps{i}"),
+            ]
+        counted = _with_brackets(long, brackets, keys).groupBy(*keys, "n", "mn", "mx").agg(*counts)
+
+        values = []
+        for q, rank_of in targets:
+            i, rank = qs.index(q), rank_of(n).cast("long")
+            inside = F.get(f"kept{i}", (rank - F.col(f"to_lo{i}")).cast("int"))
+            values.append(
+                F.when(rank < F.col(f"below{i}"), None)
+                .when(rank < F.col(f"to_lo{i}"), F.col(f"b{i}.lo"))
+                .when(rank < F.col(f"under{i}"), inside)
+                .when(rank < F.col(f"to_hi{i}"), F.col(f"b{i}.hi"))
+            )
+
+        narrower = []
+        for i, q in enumerate(qs):
+            ranks = [rank_of(n).cast("long") for p, rank_of in targets if p == q]
+            low, high = (ranks[0], ranks[0]) if len(ranks) == 1 else (F.least(*ranks), F.greatest(*ranks))
+            lo, hi, steps, start = F.col(f"b{i}.lo"), F.col(f"b{i}.hi"), F.col(f"steps{i}"), F.col(f"to_lo{i}")
+            size = F.col(f"under{i}") - start
+            step = lambda rank: F.try_divide((rank - start) * STEPS, size)
+            missed = (low < F.col(f"below{i}")) | (high >= F.col(f"to_hi{i}"))
+            narrower.append(
+                bracket(
+                    i,
+                    F.when(missed, F.col("mn")).otherwise(F.coalesce(F.get(steps, F.least(F.floor(step(low)), F.lit(STEPS)).cast("int") - 1), lo)),
+                    F.when(missed, F.col("mx")).otherwise(F.coalesce(F.get(steps, F.greatest(F.ceil(step(high)), F.lit(0)).cast("int") + 1), hi)),
+                    F.when(missed, n).when(steps.isNull(), F.col(f"b{i}.most")).otherwise(high - low + size * (5 / STEPS)),
+                )
+            )
+        state = counted.select(*keys, "n", "mn", "mx", F.array(*values).alias("values"), *narrower).checkpoint()
+        open_ranks = F.exists("values", lambda v: v.isNull())
+        found.append(state.where(~open_ranks).select(*keys, "n", F.posexplode("values").alias("target", "value")))
+        brackets = state.where(open_ranks).drop("values")
+    return reduce(DataFrame.unionByName, found)
 
 
 def exact_percentiles(
@@ -344,7 +359,10 @@ def _corr_matrix_wide(rows: DataFrame, cols: list[str]) -> DataFrame:
     from pyspark.ml.stat import Correlation
 
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows).select("_v")
-    m = Correlation.corr(vec, "_v").head()[0].toArray()
+    if vec.limit(2).count() < 2:
+        m = np.full((len(cols), len(cols)), np.nan)
+    else:
+        m = Correlation.corr(vec, "_v").head()[0].toArray()
     out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -67,6 +67,15 @@ def test_correlation_drops_incomplete_rows_and_constant_is_null(spark):
     assert got[("a", "c")] is None and got[("c", "c")] == 1.0
 
 
+@pytest.mark.parametrize("rows", [0, 1])
+def test_correlation_without_pairs_is_null_at_any_width(spark, rows):
+    for width in (3, stats.WIDE_CORRELATION + 1):
+        cols = [f"c{i}" for i in range(width)]
+        df = spark.range(rows).select(*[F.lit(float(i)).alias(c) for i, c in enumerate(cols)])
+        got = stats.corr_matrix(df, cols).collect()
+        assert len(got) == width**2 and all(r.corr == (1.0 if r.col_a == r.col_b else None) for r in got)
+
+
 def test_histogram_last_bin_closed_and_fixed_edges(spark):
     df = _col(spark, [0.0, 1.0, 9.99, 10.0, -1.0, 100.0, 101.0])
     bins = stats.histogram(df, "x", edges=[0.0, 5.0, 100.0]).collect()
@@ -107,6 +116,19 @@ def test_bracketed_search_equals_numpy_on_many_ties(spark):
         assert math.isclose(r.value, np.percentile(sub, 50), rel_tol=1e-12)
 
 
+def test_rank_search_narrows_again_and_needs_no_small_key_table(spark, monkeypatch):
+    # 40,000 values at accuracy 50 need several rounds; two values tie widely.
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.normal(size=20_000), np.full(10_000, 0.5), np.full(10_000, 0.75)])
+    df = spark.createDataFrame([(float(v), i % 2) for i, v in enumerate(vals)], "x double, g int")
+    fractions = [0.0, 0.1, 0.5, 0.9, 1.0]
+    want = {(g, p): float(np.percentile(vals[g::2], p * 100)) for g in (0, 1) for p in fractions}
+    for limit in (10, 0):
+        monkeypatch.setattr(stats, "BROADCAST_KEYS", limit)
+        got = stats.exact_percentiles(df, ["x"], fractions, group_cols=["g"], accuracy=50).collect()
+        assert {(r.g, r.p): r.value for r in got} == pytest.approx(want)
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=40))
 def test_percentiles_property(spark, values):
