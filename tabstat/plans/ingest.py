@@ -101,10 +101,14 @@ def payment_state_table(location: str, id_range: int = 1_000_000) -> MergeTable:
 
 def delivery_batches(raw: DataFrame) -> list[DataFrame]:
     """Deliveries cut into batches by delivery month (oldest first), as a
-    feed would hand them over.  Only the distinct months reach the driver."""
-    month = F.date_format("received_at", "yyyy-MM")
-    found = sorted(r[0] for r in raw.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    return [raw.where(month == F.lit(m)) for m in found]
+    feed would hand them over.  Only the distinct months reach the driver, and
+    each batch is a range of ``received_at`` that the scan can skip files by.
+    Deliveries without a time come first, so that any dated version wins."""
+    at = F.col("received_at")
+    months = {r[0] for r in raw.select(F.date_format(at, "yyyy-MM-01").alias("m")).distinct().collect()}
+    undated = [raw.where(at.isNull())] if None in months else []
+    starts = [(F.lit(m).cast("timestamp_ntz"), F.add_months(F.lit(m), 1).cast("timestamp_ntz")) for m in sorted(months - {None})]
+    return undated + [raw.where((at >= start) & (at < end)) for start, end in starts]
 
 
 def run_transaction_upsert(spark: SparkSession, input_root: str, state_location: str, id_range: int = 1_000_000) -> MergeTable:

@@ -119,7 +119,8 @@ class MergeTable:
     """A keyed current-state table kept as bucketed, versioned Parquet.
 
     ``bucket`` maps a row to its bucket; choose it so that a batch touches
-    few buckets (for a feed whose ids grow with time, an id range).
+    few buckets (for a feed whose ids grow with time, an id range), and so that
+    a bucket holds a bounded number of keys: each is written as one file.
     """
 
     def __init__(self, location: str, key: str | list[str], order_col: str, bucket: Column, schema):
@@ -169,7 +170,7 @@ class MergeTable:
                 old = spark.read.schema(self.schema).parquet(*old_paths).withColumn("bucket", self.bucket)
                 merged = old.unionByName(incoming)
             merged = latest_per_key(merged, self.key, self.order_col)
-            write_version(merged.select(*cols, "bucket"), self.location, partition_by=["bucket"])
+            write_version(merged.select(*cols, "bucket").repartition("bucket"), self.location, partition_by=["bucket"])
             return len(touched)
         finally:
             incoming.unpersist()

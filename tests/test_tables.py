@@ -40,6 +40,22 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir):
     assert ok, msg
 
 
+def test_merge_writes_one_file_per_bucket(spark, data_dir):
+    raw = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path(f"{data_dir}/sf0.001", "transactions"))
+    table = ingest.payment_state_table(os.path.join(_fresh("ups-"), "state"), id_range=200)
+    buckets = table.merge(raw)
+    assert buckets > 5 and len(table.read(spark).inputFiles()) == buckets
+
+
+def test_delivery_batches_cover_every_row_and_reach_the_scan(spark, data_dir):
+    raw = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path(f"{data_dir}/sf0.001", "transactions"))
+    batches = ingest.delivery_batches(raw)
+    assert len(batches) > 1 and sum(b.count() for b in batches) == raw.count()
+    assert "LessThan(received_at," in batches[0]._jdf.queryExecution().executedPlan().toString()
+    undated = raw.withColumn("received_at", F.when(F.col("transaction_id") % 5 > 0, F.col("received_at")))
+    assert sum(b.count() for b in ingest.delivery_batches(undated)) == raw.count()
+
+
 def test_stream_resumes_after_stop(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     raw = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path(root, "transactions"))
