@@ -174,7 +174,7 @@ def profile_report(df: DataFrame, cols: list[str]) -> DataFrame:
 def run_profile_report(spark: SparkSession, input_root: str, output_location: str) -> str:
     """Profile every prospect column and write the long report table."""
     report = profile_report(prospects(spark, input_root), PROFILED)
-    return write_version(report.coalesce(1), output_location)
+    return write_version(report, output_location)
 
 
 def prospect_profile_report(spark: SparkSession, root: str) -> DataFrame:
