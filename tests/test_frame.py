@@ -38,23 +38,23 @@ def test_round_half_even(spark):
 
 
 def test_joins_keep_unmatched_and_duplicate_keys(spark):
-    left = frames.from_pandas(spark, pd.DataFrame({"A": ["A0", "A1", "A2", "A2"], "B": ["b0", "b1", "b2", "b2x"]}, index=[4, 5, 6, 7]))
-    right = frames.from_rows(spark, [("A0", "f0"), ("A6", "f6"), (None, "fn")], ["A", "F"])
-    assert frame.left_join(left, right, "A").count() == 4
-    assert sorted(r.A or "" for r in frame.right_join(left, right, "A").collect()) == ["", "A0", "A6"]
-    full = frame.full_join(left, right, "A").collect()
-    assert len(full) == 6 and frame.full_join(left, right, "A").columns == ["A", "B", "F"]
+    orders = frames.from_pandas(spark, pd.DataFrame({"sku": ["tea", "jam", "rye", "rye"], "units": [3, 1, 4, 2]}, index=[9, 8, 7, 6]))
+    prices = frames.from_rows(spark, [("tea", 4.5), ("oil", 8.0), (None, 1.0)], ["sku", "price"])
+    assert frame.left_join(orders, prices, "sku").count() == 4
+    assert sorted(r.sku or "" for r in frame.right_join(orders, prices, "sku").collect()) == ["", "oil", "tea"]
+    full = frame.full_join(orders, prices, "sku")
+    assert full.count() == 6 and full.columns == ["sku", "units", "price"]
 
 
 def test_builders(spark):
-    d = frames.from_columns(spark, {"A": [0, 1, 0], "B": [1.5, 0.0, 1.0], "C": ["x", "y", "z"]})
-    assert d.dtypes == [("A", "bigint"), ("B", "double"), ("C", "string")]
-    emp = frames.from_rows(spark, [("1", "Joe", "70000", "1")], ["ID", "Name", "Salary", "DepartmentID"])
-    assert dict(emp.dtypes)["Salary"] == "string"
-    pairs = frames.from_rdd(spark.sparkContext.parallelize([(1, 2), (3, 4)]), ["x", "y"])
-    assert [tuple(r) for r in pairs.collect()] == [(1, 2), (3, 4)]
-    rep = frames.schema_report(emp).collect()
-    assert [(r.position, r.column_name, r.data_type) for r in rep][0] == (0, "ID", "string")
+    readings = frames.from_columns(spark, {"station": [17, 23], "level": [0.25, 3.5], "river": ["Aln", "Tyne"]})
+    assert readings.dtypes == [("station", "bigint"), ("level", "double"), ("river", "string")]
+    text = frames.from_rows(spark, [("0042", "12.50")], ["ticket", "fare"])
+    assert text.dtypes == [("ticket", "string"), ("fare", "string")] and text.head() == ("0042", "12.50")
+    squares = frames.from_rdd(spark.sparkContext.parallelize([(n, n * n) for n in (6, 11)]), ["n", "square"])
+    assert [tuple(r) for r in squares.collect()] == [(6, 36), (11, 121)]
+    report = frames.schema_report(text).collect()
+    assert [(r.position, r.column_name, r.data_type) for r in report][0] == (0, "ticket", "string")
 
 
 def test_matching_columns_case_sensitive(spark):
