@@ -22,6 +22,8 @@ from tabstat.llm.quality import LIMIT, fit_quality, held_out
 from tabstat.llm.simhash import near_duplicates
 from tabstat.sources.snapshots import work_location
 
+ROW = "row number"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality ranking puts below its limit."""
@@ -29,22 +31,39 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return model.score(docs, score_col="quality score").where(F.col("quality score") >= LIMIT).select(docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row.
+
+    Ids can be missing, or repeat with other texts, so rows are told apart by
+    this number.  It is written with them, to be the same at every read.
+    """
+    place = work_location(spark, "numbered-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(place)
+    return spark.read.parquet(place)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents with equal text keep the one with the largest id; of rows that repeat an id, one."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of the rows with equal text keep one, with the largest id; a missing id comes last."""
+    rows = number_rows(spark, docs)
+    key = F.struct(F.col("doc_id").alias("id"), F.col(ROW).alias("row"))
+    copies = exact_duplicates(rows.select(key.alias("key"), "text"), "key").where("not kept").select(F.col("key.row").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    copies = near_duplicates(docs, shingle=3, radius=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates keep one row, with the smallest id; a missing id comes last."""
+    rows = number_rows(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(ROW).alias("row"))
+    found = near_duplicates(rows.select(key.alias("key"), "text"), shingle=3, radius=3, id_col="key")
+    copies = found.where("key <> component_id").select(F.col("key.row").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    found = benchmark_passages(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(spark, docs)
+    found = benchmark_passages(rows, read_table(spark, tables, "benchmark"), id_col=ROW).select(ROW).distinct()
+    return rows.join(found, ROW, "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -131,7 +131,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Mark, among documents of equal text, the one with the largest id to keep.
 
     Texts are equal if they are the same after A-Z became a-z; NULL counts as
-    the empty text.  Returns one row for each row of ``docs``: ``id_col``,
+    the empty text, and a NULL id as the smallest.  Returns one row for each row of ``docs``: ``id_col``,
     ``keep_id``, ``group_size`` (rows of that text), ``kept`` and
     ``text_sha256`` of the normalised text.  Rows that repeat an id and its
     text count as copies and share the mark of their id.  An empty table gives
@@ -143,16 +143,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     answers = sent.groupBy("owner").applyInArrow(_answer, "owner int, sender int, n long, bitmap binary")
     kind = docs.schema[id_col].dataType.simpleString()
     suspects = rows.select("id", "print", "sender").groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(_suspects, f"id {kind}")
-    suspects = suspects.distinct().checkpoint()
+    suspects = suspects.distinct().withColumnRenamed("id", "suspect").checkpoint()
 
-    checked = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(suspects, "id", "left_semi")
+    checked = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    checked = checked.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
     groups = checked.groupBy(F.translate("text", _UPPER, _LOWER).alias("text")).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.where("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
     return rows.join(groups, "digest", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"),
+        (F.col("group_size").isNull() | F.col("keep_id").eqNullSafe(F.col("id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -30,12 +30,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabstat.llm.batches import read_table, slices, texts, with_columns
+from tabstat.llm.batches import read_table, slices, texts
 
 # Bytes of context of each predictor, and the bits that number the places of its
 # table.  A place holds two counts (8 bytes), shared by the contexts that fall on
@@ -212,15 +211,20 @@ def _learn_mixer(docs: DataFrame, text_col: str) -> ContextMixer:
     return mixer
 
 
-def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str) -> DataFrame:
-    """Per text: its tokens, those known, and the baseline's log10 probability."""
+def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str, mixer: Broadcast) -> DataFrame:
+    """Per text: its tokens, those known, and the log10 probabilities of the baseline and the mixer.
+
+    The mixer scores a text where its words are numbered, so that its results
+    need not be joined by an id, which can be missing or repeat.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts as numbers of their words in a block; the block's words, with their counts, come in a row of their own."""
-        block = TaskContext.get().partitionId() << 32
+        block, model = TaskContext.get().partitionId() << 32, mixer.value
         for batch in batches:
             for part in slices(batch, text_col, _PIECE):
+                scores = model.score(texts(part, text_col))
                 # The end of a text is a token of its own, written as a blank.
                 words = [t.encode().lower().split() + [b" "] for t in texts(part, text_col)]
                 sizes = np.array([len(w) for w in words])
@@ -236,12 +240,14 @@ def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str)
                         pa.array(data + [None], pa.binary()),
                         pa.array([None] * rows + [b"\n".join(distinct).decode()], pa.string()),
                         pa.array([None] * rows + [times], pa.list_(pa.int32())),
+                        pa.array([*scores, None], pa.float64()),
+                        pa.array([*(len(t.encode()) + 1 for t in texts(part, text_col)), None], pa.int64()),
                     ],
-                    ["block", "id", "numbers", "words", "times"],
+                    ["block", "id", "numbers", "words", "times", "score", "n_bytes"],
                 )
                 block += 1
 
-    schema = f"block long, id {kind}, numbers binary, words string, times array<int>"
+    schema = f"block long, id {kind}, numbers binary, words string, times array<int>, score double, n_bytes long"
     blocks = docs.select(id_col, text_col, learned_col).mapInArrow(number, schema).checkpoint()
     words = blocks.where("words is not null").select("block", "times", F.posexplode(F.split("words", "\n")).alias("number", "word"))
     words = words.select("block", "number", "word", F.get("times", "number").alias("times"))
@@ -259,6 +265,8 @@ def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str)
         return pa.table(
             {
                 "id": texts_of.column("id"),
+                "score": texts_of.column("score"),
+                "n_bytes": texts_of.column("n_bytes"),
                 "n_tokens": pa.array([len(n) for n in numbers], pa.int64()),
                 "n_known": pa.array([int(np.count_nonzero(count[n])) for n in numbers], pa.int64()),
                 "weight": pa.array([float(weight[n].sum()) for n in numbers], pa.float64()),
@@ -266,14 +274,17 @@ def _word_counts(docs: DataFrame, id_col: str, text_col: str, learned_col: str)
             }
         )
 
-    numbers = blocks.where("numbers is not null").select("block", "id", "numbers").groupBy("block")
+    numbers = blocks.where("numbers is not null").select("block", "id", "numbers", "score", "n_bytes").groupBy("block")
     scored = numbers.cogroup(counted.groupBy("block")).applyInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, weight double, new_words long"
+        score, f"id {kind}, score double, n_bytes long, n_tokens long, n_known long, weight double, new_words long"
     ).checkpoint()
     distinct = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
     tokens = blocks.agg(F.coalesce(F.sum(F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()[0]
     base = F.col("weight") - F.col("n_tokens") * math.log10(tokens + 0.1 * (distinct + 1))
-    return scored.select("id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"))
+    bits = -F.col("score") / math.log10(2) / F.col("n_bytes")
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score", bits.alias("bits_per_byte")
+    )
 
 
 def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -283,32 +294,17 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     seen in learned texts), ``train_tokens``, ``base_score`` and ``score``, the
     log10 probabilities of the word baseline and of the context mixer, and
     ``bits_per_byte`` of the latter.  NULL and empty texts consist of their end
-    only; with nothing learned all guesses are even.  Ids are unique.
+    only; with nothing learned all guesses are even.  Every row is scored on its
+    own, also without an id or with one that repeats.
     """
     docs = docs.select(id_col, text_col, F.coalesce(learned, F.lit(False)).alias("learned"))
     mixer = _learn_mixer(docs.where("learned"), text_col)
     shared = docs.sparkSession.sparkContext.broadcast(mixer)  # of fixed size
-
-    def task():
-        model = shared.value
-
-        def score(part: pa.RecordBatch) -> list:
-            batch = texts(part, text_col)
-            scores = model.score(batch)
-            size = np.array([len(t.encode()) + 1 for t in batch])
-            return [pa.array(scores), pa.array(-scores / math.log10(2) / size)]
-
-        return score
-
-    mixed = with_columns(docs.select(id_col, text_col), text_col, {"score": T.DoubleType(), "bits_per_byte": T.DoubleType()}, task, _PIECE)
-    words = _word_counts(docs, id_col, text_col, "learned").withColumnRenamed("id", id_col)
-    return words.join(mixed.drop(text_col), id_col).select(
-        id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    return _word_counts(docs, id_col, text_col, "learned", shared)
 
 
 def document_probabilities(spark: SparkSession, tables: str) -> DataFrame:
-    """Probability of every document; a tenth of them, marked as held out, is never learned from."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    """Probability of every document; a tenth of them, and those without an id, are held out: never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
     scored = score_texts(read_table(spark, tables, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
