@@ -9,17 +9,23 @@ piece intact, so:
 1. the pieces of all items are searched at once (Aho-Corasick automaton);
 2. around each hit, the item is aligned with Myers' bit-parallel edit distance,
    which is exact.
+
+Short items allow no edits: they are searched for as whole words.  One or two
+words that many documents have say nothing about where a document comes from;
+such items match only documents that consist of nothing else, and are listed.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Set
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabstat.llm.batches import read_table, slices, texts
 
@@ -67,19 +73,42 @@ def best_alignment(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+class PhraseSearch:
+    """Searches texts for phrases that begin and end where words do."""
+
+    def __init__(self, phrases: Iterable[str]):
+        self.automaton = ahocorasick.Automaton()
+        for phrase in phrases:
+            self.automaton.add_word(f" {phrase} ", phrase)
+        self.automaton.make_automaton()
+
+    def first(self, words: str) -> dict[str, int]:
+        """The phrases that ``words`` holds, and where each begins first."""
+        found: dict[str, int] = {}
+        if len(self.automaton):
+            for end, phrase in self.automaton.iter(f" {words} "):
+                found.setdefault(phrase, end - len(phrase) - 1)
+        return found
+
+
 class PassageSearch:
-    """Searches texts for a set of benchmark items, as a task uses it."""
+    """Searches texts for a set of benchmark items, as a task uses it.
+
+    Items in ``common`` match only texts that consist of nothing else.
+    """
 
-    def __init__(self, items: list[tuple[object, str]], edit_share: float, least_chars: int):
+    def __init__(self, items: list[tuple[object, str]], edit_share: float, least_chars: int, common: Set[str] = frozenset()):
         self.items = [(key, words, int(edit_share * len(words))) for key, words in items]
-        self.whole: dict[str, list[int]] = {}
+        self.common = common
+        self.short: dict[str, list[int]] = {}
         found: dict[str, list[tuple[int, int]]] = {}
         for number, (_, words, edits) in enumerate(self.items):
             if len(words) < least_chars:
-                self.whole.setdefault(words, []).append(number)
+                self.short.setdefault(words, []).append(number)
             else:
                 for offset, piece in pieces(words, edits):
                     found.setdefault(piece, []).append((number, offset))
+        self.phrases = PhraseSearch(self.short.keys() - common)
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -88,7 +117,10 @@ class PassageSearch:
     def matches(self, text: str) -> list[tuple[int, int, int, int]]:
         """Per item found: its number, the distance, and the span in ``words_of(text)``."""
         words = words_of(text)
-        found = [(number, 0, 0, len(words)) for number in self.whole.get(words, ()) if words]
+        places = self.phrases.first(words)
+        if words in self.common:
+            places[words] = 0
+        found = [(number, 0, at, at + len(phrase)) for phrase, at in places.items() for number in self.short.get(phrase, ())]
         if not len(self.automaton):
             return found
         windows: dict[int, list[list[int]]] = {}
@@ -142,11 +174,33 @@ def _passes(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
     yield group
 
 
+def common_phrases(docs: DataFrame, phrases: Set[str], share: float, text_col: str = "text") -> set[str]:
+    """Those of the phrases that stand in several documents, and in more than ``share`` of all."""
+    if not phrases:
+        return set()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool, counts = PhraseSearch(phrases), Counter()
+        for batch in batches:
+            for part in slices(batch, text_col):
+                for text in texts(part, text_col):
+                    counts.update(tool.first(words_of(text)).keys())
+                    counts[""] += 1  # all documents
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["phrase", "n"])
+
+    counted = docs.select(text_col).mapInArrow(run, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    # No more rows than there are phrases, which every task was sent.
+    counts = {phrase: n for phrase, n in counted.collect()}
+    least = max(1, share * counts.pop("", 0))
+    return {phrase for phrase, n in counts.items() if n > least}
+
+
 def benchmark_passages(
     docs: DataFrame,
     items: DataFrame,
     edit_share: float = 0.08,
     least_chars: int = 40,
+    common_share: float = 0.01,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -155,11 +209,14 @@ def benchmark_passages(
     """Every benchmark item that a document holds: one row per document and item.
 
     An item of ``n`` characters (words joined by blanks) matches at an edit
-    distance of ``edit_share * n`` or less.  Items shorter than ``least_chars``
-    would be found in harmless sentences; they match documents that consist of
-    nothing else.  Items without words match nothing.  Returns ``id_col``,
-    ``item_id_col``, ``distance``, and ``start`` and ``end``, the characters of
-    the text that the best match spans.
+    distance of ``edit_share * n`` or less, and one shorter than ``least_chars``
+    as the same whole words.  Items without words match nothing.  Returns
+    ``id_col``, ``item_id_col``, ``distance``, and ``start`` and ``end``, the
+    characters of the text that the best match spans.
+
+    An item of one or two words that stands in several documents, and in more
+    than ``common_share`` of all, matches only documents that consist of nothing
+    else.  It has one more row, with nothing but its ``item_id_col``.
 
     A benchmark of any size is searched in groups of items, one pass over the
     documents for each 2 million characters.
@@ -169,8 +226,11 @@ def benchmark_passages(
     key_type = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}[kinds[1]]
 
     def search(group: list[tuple[object, str]]) -> DataFrame:
+        brief = {words for _, words in group if len(words) < least_chars and words.count(" ") < 2}
+        common = common_phrases(docs, brief, common_share, text_col)
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tool = PassageSearch(group, edit_share, least_chars)
+            tool = PassageSearch(group, edit_share, least_chars, common)
             for batch in batches:
                 for part in slices(batch, text_col):
                     rows, keys, found = [], [], []
@@ -189,7 +249,9 @@ def benchmark_passages(
                             ["doc", "item", "distance", "start", "end"],
                         )
 
-        return docs.select(id_col, text_col).mapInArrow(run, schema)
+        found = docs.select(id_col, text_col).mapInArrow(run, schema)
+        left_out = [(None, key, None, None, None) for key, words in group if words in common]
+        return found.union(docs.sparkSession.createDataFrame(left_out, schema)) if left_out else found
 
     found = [search(group) for group in _passes(items, item_id_col, item_text_col)]
     for more in found[1:]:
@@ -198,5 +260,8 @@ def benchmark_passages(
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Benchmark passages found in the documents; clean documents have no row."""
+    """Benchmark passages found in the documents; clean documents have no row.
+
+    Items too common to search for have a row without a document.
+    """
     return benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))

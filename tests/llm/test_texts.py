@@ -60,13 +60,24 @@ def test_benchmark_passages(spark):
     docs = [(1, f"Intro. {item} Outro."), (2, f"x {edited} y"), (3, "Which of the seven bridges is old?"), (4, None), (5, ""), (6, "Why?"), (7, "Why? Because.")]
     items = spark.createDataFrame([(10, item), (11, "why"), (12, None), (13, "?!")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
-    assert set(found) == {(1, 10), (2, 10), (6, 11)}
+    # "why" is common here: found where it is the whole text, and listed.
+    assert set(found) == {(1, 10), (2, 10), (6, 11), (None, 11)}
     hit = found[1, 10]
     assert hit.distance == 0 and docs[0][1][hit.start : hit.end] == item[:-1]
     assert found[2, 10].distance == 1
     assert benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_longer_documents(spark):
+    # Made-up questions; the filler makes "the end" common and leaves "zinc quartz" rare.
+    docs = [(1, "Quiz: Who built\nthe ark? Noah."), (2, "who built the arks"), (3, "Some zinc, quartz and tin."), (4, "The end")]
+    docs += [(i, f"Story {i}. The end.") for i in range(100, 400)]
+    items = spark.createDataFrame([(1, "Who built the ark?"), (2, "Zinc quartz"), (3, "The end"), (4, "the ark")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert set(found) == {(1, 1), (1, 4), (3, 2), (4, 3), (None, 3)}
+    assert docs[0][1][found[1, 1].start : found[1, 1].end] == "Who built\nthe ark" and found[1, 1].distance == 0
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>Fish &amp; chips</h1>"
