@@ -5,18 +5,18 @@
    scripts, adverts, notices, reader comments - are left out, by their tag or
    by the words of their class, id and role.
 2. Each line weighs as much as its text outside links.  The weights are summed
-   over windows of a few lines.
-3. Going down the page, the sum surges where the article starts and dives to
-   nothing where it ends; the lines between these points are the main text.
-   Where the page marks its article, text outside it weighs nothing, so the
-   points fall on the article's first and last line.  Elsewhere a window
-   must hold a sentence or two to start the text.
+   over windows of a few lines.  Where the page marks its article, lines outside
+   it are left out.
+3. Going down the page, the sum surges where the article starts and dives where
+   it ends, measured by the page's fullest window.
+4. Headings and short paragraphs that adjoin this span belong to the text too.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,27 +45,38 @@ _AROUND = re.compile(
     re.I,
 )
 _MARKED = frozenset(("article", "main"))
-# Lines in a window, and the text that a window needs to start an unmarked article.
-WINDOW, SURGE = 3, 80
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Lines in a window, and the share of the fullest window's text that starts the article.
+WINDOW, SURGE = 3, 1 / 8
+
+
+class Line(NamedTuple):
+    text: str
+    plain: int  # characters outside links, without white space
+    marked: bool  # inside an element that marks the article
+    block: str  # the element that began the line
+
+    def is_prose(self) -> bool:
+        """Whether at least half of the line is outside links."""
+        return 2 * self.plain >= len(self.text.replace(" ", ""))
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines, their text outside links, and whether they are
-    inside an element that marks the article."""
+    """Collects a page's lines."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[Line] = []
         self.text: list[str] = []
-        self.plain = 0
+        self.plain, self.block = 0, ""
         self.marked = self.links = 0
         self.skipped, self.depth = "", 0
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.plain, self.marked > 0))
-        self.text, self.plain = [], 0
+            self.lines.append(Line(line, self.plain, self.marked > 0, self.block))
+        self.text, self.plain, self.block = [], 0, ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped and not (tag in _MARKED and not self.marked):
@@ -74,6 +85,7 @@ class PageLines(HTMLParser):
         self.skipped = ""
         if tag in BLOCKS:
             self.end_line()
+            self.block = tag
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         around = tag in LEFT_OUT or tag == "header" and not self.marked or bool(names and _AROUND.search(names))
         if around and tag not in _VOID and tag not in ("html", "body", *_MARKED):
@@ -106,26 +118,21 @@ class PageLines(HTMLParser):
                 self.plain += len("".join(data.split()))
 
 
-def text_span(weights: list[int], surge: int) -> tuple[int, int]:
+def text_span(weights: list[int]) -> tuple[int, int]:
     """First and last line (exclusive) of the text, from the lines' weights.
 
-    The text starts in the first window that holds ``surge`` or more and ends in
-    the last one.  Lines of less than a quarter of that, such as a page's name
-    or a copyright line, neither start nor end it.
+    The text starts in the first window that holds the share ``SURGE`` of the
+    fullest one, and ends in the last.  Of these windows' lines, those that hold
+    less than an even part of that neither start nor end it.
     """
-    if not weights:
+    if not any(weights):
         return 0, 0
     size = min(WINDOW, len(weights))
     sums = np.convolve(weights, np.ones(size, int), "valid")
+    surge = SURGE * sums.max()
     high = np.flatnonzero(sums >= surge)
-    if not len(high):
-        return 0, 0
-    heavy = np.flatnonzero(np.array(weights) >= max(1, surge // 4))
-    if not len(heavy):
-        return int(high[0]), int(high[-1]) + size
-    start = heavy[min(np.searchsorted(heavy, high[0]), len(heavy) - 1)]
-    end = heavy[max(np.searchsorted(heavy, high[-1] + size) - 1, 0)]
-    return int(start), int(end) + 1
+    heavy = np.flatnonzero(np.array(weights) >= surge / size)
+    return int(heavy[heavy >= high[0]][0]), int(heavy[heavy < high[-1] + size][-1]) + 1
 
 
 def main_text(html: str) -> str:
@@ -134,14 +141,23 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if any(marked for _, _, marked in page.lines):
-        lines = [line for line, _, marked in page.lines if marked]
-        weights = [len(line) for line in lines]
-        start, end = text_span(weights, 1)
-    else:
-        lines = [line for line, _, _ in page.lines]
-        start, end = text_span([plain for _, plain, _ in page.lines], SURGE)
-    return "\n".join(lines[start:end])
+    marked = any(line.marked for line in page.lines)
+    lines = [line for line in page.lines if line.marked == marked]
+    start, end = text_span([line.plain for line in lines])
+    if start == end:
+        return ""
+
+    def adjoins(line: Line) -> bool:
+        return line.block in _HEADINGS or line.is_prose() and (marked or line.block == "p")
+
+    while start and adjoins(lines[start - 1]):
+        start -= 1
+    while end < len(lines) and adjoins(lines[end]):
+        end += 1
+    if marked:
+        # A list of contents or authors may stand between an article's title and its text.
+        start = next((i for i, line in enumerate(lines[:start]) if line.block == "h1"), start)
+    return "\n".join(line.text for line in lines[start:end])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

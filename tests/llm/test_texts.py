@@ -89,6 +89,17 @@ def test_main_text():
     assert main_text(plain).split("\n")[1:2] == ["Short."] and "Site" not in main_text(plain) and "Imprint" not in main_text(plain)
 
 
+def test_main_text_is_found_by_its_lines_with_and_without_marks():
+    story = ["A sentence of the story. " * 6, "More of the story. " * 8]
+    text = "<h2>Fish</h2>" + "".join(f"<p>{t}</p>" for t in story) + "<p>The end.</p>"
+    links = "<ul>" + "<li><a href='/'>Another story to read</a></li>" * 6 + "</ul>"
+    want = "\n".join(["Fish", *(t.strip() for t in story), "The end."])
+    for tag in ("article", "div"):
+        assert main_text(f"<{tag}>{links}{text}{links}</{tag}>") == want
+    assert main_text(f"<article><h1>Title</h1>{links}{text}</article>").startswith("Title\nAnother")
+    assert main_text("<div><p>A short note.</p><p>It ends here.</p></div>") == "A short note.\nIt ends here."
+
+
 # Made-up sentences in two languages.
 EN, DE = "the house and the garden of my father were sold with this", "das haus und der garten von meinem vater wurden mit diesem verkauft"
 
