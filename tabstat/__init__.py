@@ -8,7 +8,7 @@ DataFrames, so the work stays on the cluster and only aggregate-sized results
 Sub-packages:
 
 * ``sources``   - declared table schemas, loaders, CSV round trips and
-                  versioned table writes (including the upsert table).
+                  versioned table writes, and tables of all versions of a feed.
 * ``functions`` - column-level helpers (missing values, event time, keyed
                   hash split, text parsing).
 * ``operators`` - generic operators: frame reshaping, statistics, feature

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.functions.columns import is_present, normalise_code, strip_ws
-from tabstat.plans.payments import PRODUCT_CODES
-from tabstat.sources.snapshots import MergeTable, read_latest, work_location, write_version
+from tabstat.plans.payments import PRODUCT_CODES, current_payments
+from tabstat.sources.deliveries import add_deliveries, read_deliveries, version_periods
+from tabstat.sources.snapshots import read_latest, work_location, write_version
 from tabstat.sources.tables import (
     AD_SPEND_SCHEMA,
     IDENTITIES_SCHEMA,
@@ -84,21 +85,6 @@ def transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{base}/clean")
 
 
-def payment_state_table(location: str, id_range: int = 1_000_000) -> MergeTable:
-    """Current-state payment table bucketed by transaction_id range.
-
-    Ids grow with time, so a batch of new deliveries rewrites only the most
-    recent ranges plus the few older ranges its corrections touch.
-    """
-    return MergeTable(
-        location,
-        key="transaction_id",
-        order_col="received_at",
-        bucket=F.floor(F.col("transaction_id") / F.lit(id_range)).cast("long"),
-        schema=TRANSACTIONS_SCHEMA,
-    )
-
-
 def delivery_batches(raw: DataFrame) -> list[DataFrame]:
     """Deliveries cut into batches by delivery month (oldest first), as a
     feed would hand them over.  Only the distinct months reach the driver, and
@@ -111,19 +97,15 @@ def delivery_batches(raw: DataFrame) -> list[DataFrame]:
     return undated + [raw.where((at >= start) & (at < end)) for start, end in starts]
 
 
-def run_transaction_upsert(spark: SparkSession, input_root: str, state_location: str, id_range: int = 1_000_000) -> MergeTable:
-    """Merge all deliveries, month by month, into the current-state table.
+def merge_transactions(spark: SparkSession, input_root: str, location: str) -> DataFrame:
+    """Add all deliveries, month by month, to the payment table at ``location``.
 
-    Each month is one merge: the batch's latest version per id is combined
-    with the stored rows of the id ranges it touches and the newest
-    ``received_at`` wins.  Re-running, re-applying a month or resuming after
-    a stop all end in the same table.
+    Returns every version in the table.  Running it again, or after a stop, adds
+    only what is missing.
     """
-    table = payment_state_table(state_location, id_range)
-    raw = _read(spark, input_root, "transactions", TRANSACTIONS_SCHEMA)
-    for batch in delivery_batches(raw):
-        table.merge(batch)
-    return table
+    for batch in delivery_batches(_read(spark, input_root, "transactions", TRANSACTIONS_SCHEMA)):
+        add_deliveries(batch, location)
+    return read_deliveries(spark, location, TRANSACTIONS_SCHEMA)
 
 
 TRANSACTION_UPSERT_SQL = """
@@ -133,8 +115,20 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC
 
 
 def transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table = run_transaction_upsert(spark, root, work_location(spark, "payment-state"))
-    return table.read(spark)
+    """The latest version of each payment, from the merged deliveries."""
+    return current_payments(merge_transactions(spark, root, work_location(spark, "payment-versions")))
+
+
+TRANSACTION_HISTORY_SQL = """
+SELECT *, row_number() OVER w AS version, lead(received_at) OVER w AS valid_to, lead(received_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT ON (transaction_id, received_at) * FROM transactions)
+WINDOW w AS (PARTITION BY transaction_id ORDER BY received_at)
+"""
+
+
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each payment, with the period in which it was the latest."""
+    return version_periods(merge_transactions(spark, root, work_location(spark, "payment-versions")))
 
 
 # --- identities ------------------------------------------------------------

@@ -1,5 +1,7 @@
-"""Table sources and sinks: declared schemas, loaders, CSV, versioned writes."""
+"""Table sources and sinks: declared schemas, loaders, CSV, versioned writes,
+and feeds kept as tables of all versions."""
 
+from tabstat.sources.deliveries import add_deliveries, known_before, read_deliveries, version_periods
 from tabstat.sources.frames import (
     from_columns,
     from_pandas,
@@ -11,7 +13,6 @@ from tabstat.sources.frames import (
     write_csv,
 )
 from tabstat.sources.snapshots import (
-    MergeTable,
     latest_per_key,
     latest_version_path,
     read_latest,
@@ -21,20 +22,23 @@ from tabstat.sources.snapshots import (
 from tabstat.sources.tables import SCHEMAS, load_table, table_path
 
 __all__ = [
-    "MergeTable",
     "SCHEMAS",
+    "add_deliveries",
     "from_columns",
     "from_pandas",
     "from_rdd",
     "from_rows",
+    "known_before",
     "latest_per_key",
     "latest_version_path",
     "load_table",
     "read_csv",
+    "read_deliveries",
     "read_latest",
     "schema_report",
     "schema_with_count",
     "table_path",
+    "version_periods",
     "work_location",
     "write_csv",
     "write_version",

@@ -1,32 +1,30 @@
 """Streaming jobs over the payment feed.
 
-Each job reads the feed as a stream and, per micro-batch, upserts into a
-current-state table (:class:`tabstat.sources.snapshots.MergeTable`).  The
-merge keeps the newest ``received_at`` per key, which makes it idempotent
-and independent of arrival order:
+Each job reads the feed as a stream and adds every micro-batch to a table of all
+versions (:mod:`tabstat.sources.deliveries`), which holds each version once:
 
 * late rows are never dropped (there is no watermark; state is the table),
-* a micro-batch replayed after a failure re-applies to the same result,
+* a micro-batch replayed after a failure adds nothing,
 * stopping at any point and restarting from the checkpoint resumes after
   the last committed micro-batch, with no payment lost or counted twice.
 
 Reports (hourly counts, card velocity, deliveries per product and day) are
-aggregates over the current-state table, so a corrected version replaces
-the earlier one in every count.  They are ordinary distributed aggregations
-with partial aggregation; only their small results are materialised.
+aggregates over that table, so a corrected version replaces the earlier one in
+every count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabstat.functions.columns import event_hour, normalise_code, present_or_null
 from tabstat.plans import fraud
-from tabstat.plans.payments import CURRENT_SQL
-from tabstat.sources.snapshots import MergeTable, work_location
+from tabstat.plans.payments import CURRENT_SQL, current_payments
+from tabstat.sources.deliveries import add_deliveries, read_deliveries
+from tabstat.sources.snapshots import latest_per_key, read_latest, work_location, write_version
 from tabstat.sources.tables import TRANSACTIONS_SCHEMA, table_path
-from tabstat.plans.ingest import payment_state_table
 from tabstat.streaming.feed import read_feed, run_to_completion
 
 # Cards with at least this many payments in one event hour raise an alert.
@@ -42,32 +40,28 @@ def _feed_folder(root: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
-def run_payment_state_stream(
+def run_payment_stream(
     spark: SparkSession,
     feed_folder: str,
-    state_location: str,
+    location: str,
     checkpoint_location: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    id_range: int = 1_000_000,
-) -> MergeTable:
-    """Stream the feed into the current-state payment table."""
-    table = payment_state_table(state_location, id_range)
+) -> DataFrame:
+    """Add what the feed has by now to the table at ``location``; returns all versions there."""
     stream = read_feed(spark, feed_folder, pattern, max_files_per_trigger)
-    run_to_completion(stream, lambda batch, _id: table.merge(batch), checkpoint_location)
-    return table
+    run_to_completion(stream, lambda batch, _id: add_deliveries(batch, location), checkpoint_location)
+    return read_deliveries(spark, location, TRANSACTIONS_SCHEMA)
 
 
-def _state_run(spark: SparkSession, root: str, name: str) -> MergeTable:
+def _streamed(spark: SparkSession, root: str, name: str) -> DataFrame:
     base = work_location(spark, name)
-    return run_payment_state_stream(
-        spark, _feed_folder(root), f"{base}/state", f"{base}/checkpoint"
-    )
+    return run_payment_stream(spark, _feed_folder(root), f"{base}/versions", f"{base}/checkpoint")
 
 
 def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state table after streaming the whole feed."""
-    return _state_run(spark, root, "payment-stream").read(spark)
+    """Current payments after streaming the whole feed."""
+    return current_payments(_streamed(spark, root, "payment-stream"))
 
 
 TRANSACTION_STREAM_INGEST_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
@@ -85,7 +79,7 @@ def hourly_counts(current: DataFrame) -> DataFrame:
 
 
 def hourly_fraud_stream(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_counts(_state_run(spark, root, "hourly-fraud-stream").read(spark))
+    return hourly_counts(current_payments(_streamed(spark, root, "hourly-fraud-stream")))
 
 
 HOURLY_FRAUD_STREAM_SQL = f"""
@@ -109,8 +103,16 @@ def velocity_alerts(current: DataFrame, threshold: int = VELOCITY_THRESHOLD) ->
     )
 
 
+def run_velocity_stream(spark: SparkSession, feed_folder: str, location: str, checkpoint_location: str, alerts_location: str, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
+    """Read what the feed has by now, and replace the alert table by the alerts that hold now."""
+    versions = run_payment_stream(spark, feed_folder, location, checkpoint_location)
+    write_version(velocity_alerts(current_payments(versions), threshold), alerts_location)
+    return read_latest(spark, alerts_location)
+
+
 def card_velocity_stream(spark: SparkSession, root: str) -> DataFrame:
-    return velocity_alerts(_state_run(spark, root, "card-velocity-stream").read(spark))
+    base = work_location(spark, "card-velocity-stream")
+    return run_velocity_stream(spark, _feed_folder(root), f"{base}/versions", f"{base}/checkpoint", f"{base}/alerts")
 
 
 CARD_VELOCITY_STREAM_SQL = f"""
@@ -119,18 +121,6 @@ SELECT card1, {_HOUR_SQL} AS hour_start, count(*) AS n_payments FROM cur GROUP B
 """
 
 
-def delivery_table(location: str, id_range: int = 1_000_000) -> MergeTable:
-    """Deliveries keyed by (transaction_id, received_at): exact re-deliveries
-    collapse, corrected versions stay separate."""
-    return MergeTable(
-        location,
-        key=["transaction_id", "received_at"],
-        order_col="received_at",
-        bucket=F.floor(F.col("transaction_id") / F.lit(id_range)).cast("long"),
-        schema=TRANSACTIONS_SCHEMA,
-    )
-
-
 def deliveries_per_product_day(deliveries: DataFrame) -> DataFrame:
     """Deliveries, distinct payments and amount total per product and day."""
     d = deliveries.select(
@@ -157,33 +147,11 @@ FROM d GROUP BY 1, 2
 """
 
 
-def run_delivery_stream(spark: SparkSession, feed_folder: str, table_location: str, checkpoint_location: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> MergeTable:
-    table = delivery_table(table_location)
-    stream = read_feed(spark, feed_folder, pattern, max_files_per_trigger)
-    run_to_completion(stream, lambda batch, _id: table.merge(batch), checkpoint_location)
-    return table
-
-
 def product_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = work_location(spark, "product-delivery-stream")
-    table = run_delivery_stream(spark, _feed_folder(root), f"{base}/deliveries", f"{base}/checkpoint")
-    return deliveries_per_product_day(table.read(spark))
-
+    return deliveries_per_product_day(_streamed(spark, root, "product-delivery-stream"))
 
-SCORE_SCHEMA = "transaction_id bigint, received_at timestamp_ntz, probability double, prediction double"
 
-
-def score_table(location: str, id_range: int = 1_000_000) -> MergeTable:
-    from pyspark.sql import types as T
-
-    schema = T._parse_datatype_string(SCORE_SCHEMA)
-    return MergeTable(
-        location,
-        key="transaction_id",
-        order_col="received_at",
-        bucket=F.floor(F.col("transaction_id") / F.lit(id_range)).cast("long"),
-        schema=schema,
-    )
+SCORE_SCHEMA = T.StructType([TRANSACTIONS_SCHEMA["transaction_id"], TRANSACTIONS_SCHEMA["received_at"], T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
 
 
 def run_scoring_stream(
@@ -194,36 +162,32 @@ def run_scoring_stream(
     checkpoint_location: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-) -> MergeTable:
-    """Score each micro-batch's newest versions with the saved fraud model
-    and upsert ``(transaction_id, received_at, probability, prediction)``.
+) -> DataFrame:
+    """Score each micro-batch's newest versions with the saved fraud model, and
+    add ``(transaction_id, received_at, probability, prediction)`` to the scores.
 
     A newer version that can no longer be encoded replaces the earlier score
     with NULLs, so it drops out of the final scores.
     """
     encoder, model = fraud.load_fraud_model(model_location)
-    table = score_table(scores_location)
 
     def on_batch(batch: DataFrame, _id: int) -> None:
-        from tabstat.sources.snapshots import latest_per_key
-
         newest = latest_per_key(batch, "transaction_id", "received_at")
         scored = fraud.score_payments(encoder, model, newest)
         rows = newest.select("transaction_id", "received_at").join(scored, on="transaction_id", how="left")
-        table.merge(rows)
+        add_deliveries(rows.select(SCORE_SCHEMA.names), scores_location)
 
     run_to_completion(read_feed(spark, feed_folder, pattern, max_files_per_trigger), on_batch, checkpoint_location)
-    return table
+    return read_deliveries(spark, scores_location, SCORE_SCHEMA)
 
 
-def current_scores(table: MergeTable, spark: SparkSession) -> DataFrame:
-    return table.read(spark).where(F.col("probability").isNotNull()).select("transaction_id", "probability", "prediction")
+def current_scores(scores: DataFrame) -> DataFrame:
+    """The latest score of each payment whose latest version has one."""
+    latest = latest_per_key(scores, "transaction_id", "received_at")
+    return latest.where(F.col("probability").isNotNull()).select("transaction_id", "probability", "prediction")
 
 
 def fraud_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "fraud-stream-scoring")
     fraud.train_fraud_model(spark, root, f"{base}/model")
-    table = run_scoring_stream(
-        spark, _feed_folder(root), f"{base}/model", f"{base}/scores", f"{base}/checkpoint"
-    )
-    return current_scores(table, spark)
+    return current_scores(run_scoring_stream(spark, _feed_folder(root), f"{base}/model", f"{base}/scores", f"{base}/checkpoint"))
