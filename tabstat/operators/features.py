@@ -103,6 +103,18 @@ def fit_encoding(df: DataFrame, categorical: Sequence[str], continuous: Sequence
     return Pipeline(stages=[index, *encoder, VectorAssembler(inputCols=parts, outputCol="features")]).fit(df)
 
 
+def fit_open_encoding(df: DataFrame, categorical: Sequence[str], continuous: Sequence[str], out: str = "features") -> PipelineModel:
+    """Like :func:`fit_encoding`, but open to any category.
+
+    Each value in ``df`` has a slot; missing and unseen ones have zeros in all.
+    """
+    index = string_indexer(categorical, "keep").fit(df)
+    indexed = [f"{c}_indexed" for c, labels in zip(categorical, index.labelsArray) if labels]
+    encoder = [one_hot_encoder(indexed)] if indexed else []
+    parts = [f"{c}_encoded" for c in indexed] + list(continuous)
+    return Pipeline(stages=[index, *encoder, VectorAssembler(inputCols=parts, outputCol=out)]).fit(df)
+
+
 def encode_supervised(
     df: DataFrame, id_col: str, categorical: Sequence[str], continuous: Sequence[str], label: str
 ) -> tuple[PipelineModel, DataFrame]:

@@ -26,6 +26,7 @@ from tabstat.functions.columns import (
 )
 from tabstat.operators import frame, stats
 from tabstat.plans import sql_text
+from tabstat.operators.ranks import largest_gap
 from tabstat.operators.stats import ranked_values
 from tabstat.sources.frames import schema_report
 from tabstat.sources.snapshots import latest_per_key
@@ -382,13 +383,50 @@ SELECT check_name, CAST(n_rows AS BIGINT) AS n_rows, CASE WHEN n.n = 0 THEN NULL
 
 # --- card segmentation -----------------------------------------------------
 
+def monthly_drift(payments: DataFrame, measures: list[str]) -> DataFrame:
+    """How far each month's distribution of each measure lies from the month before.
+
+    Every value counts for its own month and, as what came before, for the next.
+    """
+    month = F.trunc(event_date(), "month")
+    every = payments.select(month.alias("month_start")).distinct().withColumn("column_name", F.explode(F.array(*[F.lit(m) for m in measures])))
+    values = stats.melt_values(payments.withColumn("month", month), measures, ["month"]).groupBy("month", "column_name", "x").count()
+    roles = F.array(
+        F.struct(F.col("month").alias("month_start"), F.col("count").alias("own"), F.lit(0).cast("long").alias("old")),
+        F.struct(F.add_months("month", 1).alias("month_start"), F.lit(0).cast("long").alias("own"), F.col("count").alias("old")),
+    )
+    gaps = largest_gap(values.select("column_name", "x", F.inline(roles)), "x", "old", "own", ["month_start", "column_name"])
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return every.join(gaps, ["month_start", "column_name"], "left").select("month_start", "column_name", zero("n"), zero("n_before"), F.col("gap").alias("drift"))
+
+
+def transaction_monthly_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of the profiled measures of current payments, by calendar month."""
+    return monthly_drift(current(spark, root), PROFILE_MEASURES)
+
+
+TRANSACTION_MONTHLY_DRIFT_SQL = f"""
+WITH {CURRENT_SQL}, p AS (SELECT *, date_trunc('month', DATE '2026-01-01' + CAST(floor(transaction_dt / 86400) AS INTEGER))::DATE AS month_start FROM cur),
+v AS (SELECT month_start, column_name, x FROM (SELECT month_start, {", ".join(PROFILE_MEASURES)} FROM p)
+  UNPIVOT (x FOR column_name IN ({", ".join(PROFILE_MEASURES)})) WHERE NOT isnan(x)),
+pairs AS (SELECT month_start, column_name, x, 1 AS own, 0 AS old FROM v
+  UNION ALL SELECT (month_start + INTERVAL 1 MONTH)::DATE, column_name, x, 0, 1 FROM v),
+c AS (SELECT month_start, column_name, sum(own) OVER w AS own, sum(old) OVER w AS old,
+  sum(own) OVER g AS n, sum(old) OVER g AS n_before
+  FROM pairs WINDOW w AS (PARTITION BY month_start, column_name ORDER BY x), g AS (PARTITION BY month_start, column_name)),
+d AS (SELECT month_start, column_name, any_value(n)::BIGINT AS n, any_value(n_before)::BIGINT AS n_before,
+  CASE WHEN any_value(n) > 0 AND any_value(n_before) > 0 THEN max(abs(own / n - old / n_before)) END AS drift FROM c GROUP BY ALL)
+SELECT month_start, column_name, coalesce(n, 0) AS n, coalesce(n_before, 0) AS n_before, drift
+FROM (SELECT DISTINCT month_start, unnest({PROFILE_MEASURES}) AS column_name FROM p) LEFT JOIN d USING (month_start, column_name)
+"""
+
 # Recency is measured back from this instant, six months after the epoch.
 RFM_AS_OF_SECONDS = 181 * 86400
 RFM_SCORES = 5
 
 
-def card_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and monetary value per card with 1-5 scores.
+def scored_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency, monetary value and frauds per card, with 1-5 scores.
 
     A score is 1 + floor(5 * a / N), where a counts the cards that are
     strictly worse on that measure.  It only changes at four order
@@ -403,6 +441,7 @@ def card_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
         ((F.lit(RFM_AS_OF_SECONDS) - F.max("transaction_dt")) / F.lit(86400.0)).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("transaction_amt").alias("monetary"),
+        F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
     ).checkpoint()
     measures = ["recency_days", "frequency", "monetary"]
     long = stats.melt_values(per_card, measures)
@@ -414,10 +453,7 @@ def card_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
         targets.append((1 - k / RFM_SCORES, lambda n, k=k: n - F.floor((n * k + RFM_SCORES - 1) / RFM_SCORES)))
     found = {(r["column_name"], r["target"]): r["value"] for r in ranked_values(long, ["column_name"], targets).collect()}
     if not found:
-        return per_card.select(
-            "card1", "recency_days", "frequency", "monetary",
-            *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")],
-        )
+        return per_card.select("*", *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
 
     def score(col: str, larger_is_worse: bool) -> F.Column:
         s = F.lit(1)
@@ -431,16 +467,18 @@ def card_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
         return s.cast("int")
 
     return per_card.select(
-        "card1",
-        "recency_days",
-        "frequency",
-        "monetary",
+        "*",
         score("recency_days", True).alias("r_score"),
         score("frequency", False).alias("f_score"),
         score("monetary", False).alias("m_score"),
     )
 
 
+def card_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per card with 1-5 scores."""
+    return scored_cards(spark, root).drop("n_fraud")
+
+
 CARD_RFM_SCORES_SQL = f"""
 WITH {CURRENT_SQL},
 c AS (SELECT card1, ({RFM_AS_OF_SECONDS} - max(transaction_dt)) / 86400.0 AS recency_days,

@@ -8,11 +8,12 @@ one scan per column; percentiles use the distributed exact rank search of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.functions.columns import hash_fraction, present_or_null
 from tabstat.operators import classify, frame, stats
+from tabstat.operators.ranks import equal_bins, pair_auc
 from tabstat.operators.stats import complete_rows
 from tabstat.plans import sql_text
 from tabstat.sources.snapshots import read_latest, work_location, write_version
@@ -191,15 +192,83 @@ def distinct_points(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=PROSPECT_VAR_COLUMNS, outputCol="features").transform(pts)
 
 
+def target_examples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test examples ``(id_code, features, label)`` of the target."""
+    pts = distinct_points(prospects(spark, root)).select("id_code", "features", F.col("target").cast("double").alias("label")).checkpoint()
+    u = hash_fraction(F.col("id_code"), 42)
+    return pts.where(u < 0.6), pts.where(u >= 0.6)
+
+
 def prospect_target_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Logistic classifier of the target on the 200 measures; test scores."""
-    pts = distinct_points(prospects(spark, root)).select(
-        "id_code", "features", F.col("target").cast("double").alias("label")
+    train, test = target_examples(spark, root)
+    return classify.score_probability(classify.fit_logistic(train), test, ["id_code", "label"])
+
+
+def lift_table(scored: DataFrame, id_col: str, parts: int = 10) -> DataFrame:
+    """Targets found in equal parts of the rows, from the best-scored on, against the average."""
+    found = equal_bins(scored, [F.desc("probability"), id_col], parts, "decile").groupBy("decile").agg(
+        F.count("*").alias("n_prospects"),
+        F.count_if(F.col("label") == 1).alias("n_target"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
     )
-    u = hash_fraction(F.col("id_code"), 42)
-    train, test = pts.where(u < 0.6), pts.where(u >= 0.6)
-    model = classify.fit_logistic(train)
-    return classify.score_probability(model, test, ["id_code", "label"])
+    # The table has as many rows as parts, so one task may order it.
+    every, better = Window.partitionBy(F.lit(0)), Window.partitionBy(F.lit(0)).orderBy("decile")
+    rate, targets = F.col("n_target") / F.col("n_prospects"), F.sum("n_target").over(every)
+    return found.select(
+        "decile",
+        "n_prospects",
+        "n_target",
+        rate.alias("target_rate"),
+        F.try_divide(rate, targets / F.sum("n_prospects").over(every)).alias("lift"),
+        F.try_divide(F.sum("n_target").over(better), targets).alias("captured"),
+        "min_probability",
+        "max_probability",
+    )
+
+
+def prospect_target_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How many more targets the best-scored tenths of held-out prospects hold than average."""
+    return lift_table(prospect_target_classifier(spark, root).checkpoint(), "id_code")
+
+
+PROSPECT_TARGET_LIFT_SQL = """
+WITH d AS (SELECT *, 1 + 10 * (row_number() OVER (ORDER BY probability DESC, id_code) - 1) // count(*) OVER () AS decile FROM scored),
+g AS (SELECT decile, count(*) AS n, count(*) FILTER (WHERE label = 1) AS t, min(probability) AS least, max(probability) AS most FROM d GROUP BY decile)
+SELECT decile, n, t, t / n, t / n / nullif(sum(t) OVER () / sum(n) OVER (), 0), sum(t) OVER (ORDER BY decile) / nullif(sum(t) OVER (), 0), least, most FROM g
+"""
+
+
+def screen_measures(df: DataFrame, measures: list[str], target: str = "target") -> DataFrame:
+    """How well each measure alone tells targets from others, and whether that could be chance.
+
+    ``auc`` is the share of pairs in which the target has the greater value, and
+    ``z_score`` its distance from one half in standard errors, ties included.
+    """
+    long = stats.melt_values(df, measures, [target])
+    areas = pair_auc(long, "x", target, ["column_name"])
+    t, o = F.col("n_target").cast("double"), F.col("n_other").cast("double")
+    n = t + o
+    variance = F.try_divide(n + 1 - F.try_divide("tied", n * (n - 1)), 12 * t * o)
+    every = stats.column_frame(df, measures).select("column_name").join(areas, "column_name", "left")
+    every = every.select("column_name", F.coalesce("n_positive", F.lit(0)).alias("n_target"), F.coalesce("n_negative", F.lit(0)).alias("n_other"), "auc", "tied")
+    same = F.col("tied") >= n * n * n - n
+    return every.select("column_name", "n_target", "n_other", "auc", F.when(~same, F.try_divide(F.col("auc") - 0.5, F.sqrt(variance))).alias("z_score"))
+
+
+def prospect_measure_screening(spark: SparkSession, root: str) -> DataFrame:
+    return screen_measures(prospects(spark, root).dropDuplicates(), PROSPECT_VAR_COLUMNS)
+
+
+PROSPECT_MEASURE_SCREENING_SQL = f"""
+WITH v AS (SELECT column_name, x, count(*) FILTER (WHERE target = 1) AS p, count(*) FILTER (WHERE target = 0) AS q
+  FROM (SELECT DISTINCT * FROM prospects) UNPIVOT (x FOR column_name IN (COLUMNS('var_.*'))) WHERE NOT isnan(x) GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(q) OVER (PARTITION BY column_name ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM v),
+s AS (SELECT column_name, sum(p)::BIGINT AS t, sum(q)::BIGINT AS o, sum(p * (below + q / 2)) AS pairs, sum((p + q)::DOUBLE ** 3 - (p + q)) AS tied FROM r GROUP BY ALL),
+a AS (SELECT *, pairs / nullif(t * o, 0) AS auc, t + o AS n FROM s)
+SELECT column_name, t, o, auc, (auc - 0.5) / nullif(sqrt((n + 1 - tied / nullif(n * (n - 1), 0)) / (12 * t * o)), 0) AS z_score FROM a
+"""
 
 
 KMEANS_GROUPS = 8
