@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.columns import hash_fraction, present_or_null
 from tabstat.operators import classify, frame, stats
 from tabstat.operators.ranks import equal_bins, pair_auc
+from tabstat.operators.sparse import sparse_logistic_fits
 from tabstat.operators.stats import complete_rows
 from tabstat.plans import sql_text
 from tabstat.sources.snapshots import read_latest, work_location, write_version
@@ -271,6 +272,37 @@ SELECT column_name, t, o, auc, (auc - 0.5) / nullif(sqrt((n + 1 - tied / nullif(
 """
 
 
+PENALTIES = [0.001, 0.003, 0.01, 0.03, 0.1]
+FOLDS = 5
+
+
+def run_penalty_selection(train: DataFrame, model_location: str) -> DataFrame:
+    """Compare penalties by the loss on rows that a fit didn't see, and keep the best.
+
+    ``train`` has ``id_code``, ``features`` and ``label``.  The chosen model, fitted
+    to all rows, is published at ``model_location``: the intercept and the slopes
+    that are not zero.  Nothing is chosen or published if a fit would lack a label.
+    """
+    spark = train.sparkSession
+    fold = (F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), "id_code")), 1, 8), 16, 10).cast("long") % FOLDS).cast("int")
+    fits = sparse_logistic_fits(train.withColumn("fold", fold), PENALTIES, FOLDS)
+    schema = "reg_param double, cv_loss double, n_kept int, chosen boolean"
+    if fits is None:
+        return spark.createDataFrame([(penalty, None, None, False) for penalty in PENALTIES], schema)
+    n = train.count()
+    loss = {p: sum(f.other_loss for f in fits if f.penalty == p and f.left_out >= 0) / n for p in PENALTIES}
+    whole = {f.penalty: f for f in fits if f.left_out < 0}
+    best = min(PENALTIES, key=lambda p: (loss[p], -p))
+    model = [("intercept", whole[best].intercept), *[(c, float(b)) for c, b in zip(PROSPECT_VAR_COLUMNS, whole[best].slopes) if b]]
+    write_version(spark.createDataFrame(model, "term string, estimate double").coalesce(1), model_location)
+    return spark.createDataFrame([(p, loss[p], int((whole[p].slopes != 0).sum()), p == best) for p in PENALTIES], schema)
+
+
+def prospect_penalty_selection(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly to penalise the target classifier, by five-fold cross-validation."""
+    return run_penalty_selection(target_examples(spark, root)[0], work_location(spark, "sparse-target-model"))
+
+
 KMEANS_GROUPS = 8
 
 
