@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.columns import is_present, normalise_code, strip_ws
 from tabstat.plans.payments import PRODUCT_CODES, current_payments
 from tabstat.sources.deliveries import add_deliveries, read_deliveries, version_periods
+from tabstat.sources.frames import read_checked_csv
 from tabstat.sources.snapshots import read_latest, work_location, write_version
 from tabstat.sources.tables import (
     AD_SPEND_SCHEMA,
@@ -85,6 +86,14 @@ def transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{base}/clean")
 
 
+def run_csv_ingest(spark: SparkSession, csv_location: str, output_location: str, quarantine_location: str) -> str:
+    """Load the feed from CSV text: good records become the payment table, exactly
+    as they were; damaged ones are kept as text with a reason."""
+    good, bad = read_checked_csv(spark, csv_location, TRANSACTIONS_SCHEMA)
+    write_version(bad, quarantine_location)
+    return write_version(good, output_location)
+
+
 def delivery_batches(raw: DataFrame) -> list[DataFrame]:
     """Deliveries cut into batches by delivery month (oldest first), as a
     feed would hand them over.  Only the distinct months reach the driver, and

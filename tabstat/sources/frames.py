@@ -22,6 +22,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+# What an empty text in quotes is read as, to tell it from a missing value.
+_EMPTY_TEXT = "\x00empty\x00"
+_RECORD = "unread record"
+
+
+def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Records of a header CSV that fit ``schema``, and all others with a reason.
+
+    A record fits if it has one field for each column, and each is missing or a
+    value of the column's type.  Others are returned as ``record``, their text as it
+    was, and ``reason``.  Nothing between two commas is a missing value; texts stand
+    in quotes, doubled inside, and may hold commas and line breaks, so one task reads
+    a whole file.  Timestamps have six digits after the second.
+    """
+    options = {
+        "quote": '"', "escape": '"', "nullValue": "", "emptyValue": _EMPTY_TEXT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxCharsPerColumn": "-1",
+    }
+    checked = T.StructType([*schema.fields, T.StructField(_RECORD, T.StringType())])
+    # Spark only checks the columns that a query uses, so all are parsed and stored first.
+    rows = spark.read.options(**options, header=True, multiLine=True).schema(checked).csv(path).checkpoint()
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    value = lambda c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+    good = rows.where(F.col(_RECORD).isNull()).select([value(c) for c in schema.names])
+
+    # Read as texts alone, a record can only have the wrong number of fields.
+    plain = ", ".join(f"`{c}` string" for c in checked.names)
+    fields = F.from_csv(_RECORD, plain, options)[_RECORD]
+    reason = F.when(fields.isNotNull(), "wrong number of fields").otherwise("value of another type")
+    return good, rows.where(F.col(_RECORD).isNotNull()).select(F.col(_RECORD).alias("record"), reason.alias("reason"))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Header CSV with NULL as an empty field; numbers as plain text."""
     df.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
