@@ -21,16 +21,20 @@ from tabstat.sources.snapshots import latest_per_key
 DAY = "received_on"
 
 
-def read_deliveries(spark: SparkSession, location: str, schema: T.StructType, with_day: bool = False) -> DataFrame:
-    """All versions; none if nothing was added yet.  ``with_day`` adds the day of
-    receipt, by which a filter skips folders."""
-    stored = T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])
+def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table that rows are added to; empty before the first."""
     try:
-        rows = spark.read.schema(stored).parquet(location)
+        return spark.read.schema(schema).parquet(location)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], stored)
+        return spark.createDataFrame([], schema)
+
+
+def read_deliveries(spark: SparkSession, location: str, schema: T.StructType, with_day: bool = False) -> DataFrame:
+    """All versions; none if nothing was added yet.  ``with_day`` adds the day of
+    receipt, by which a filter skips folders."""
+    rows = read_table(spark, location, T.StructType([*schema.fields, T.StructField(DAY, T.DateType())]))
     return rows if with_day else rows.drop(DAY)
 
 
