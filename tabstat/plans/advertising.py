@@ -9,12 +9,15 @@ in that order; the label is ``sales``, the table's last column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.functions.columns import keyed_part
 from tabstat.operators import diagnostics, features, frame, regression, stats
+from tabstat.operators.bootstrap import bootstrap_coefficients
 from tabstat.operators.stats import complete_rows
 from tabstat.plans import sql_text
 from tabstat.sources.frames import read_csv, schema_with_count, write_csv
@@ -168,6 +171,13 @@ def ad_linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return regression.linear_coefficients(train, BUDGETS)
 
 
+def ad_bootstrap_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence intervals of the coefficients from 1,000 resamples.  They hold
+    although sales are not linear in the budgets."""
+    train, _ = split_examples(spark, root)
+    return bootstrap_coefficients(train, BUDGETS)
+
+
 def ad_linear_training_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Training MSE, RMSE, R^2 and row count of the least-squares model."""
     model, _ = _fit_linear(spark, root)
@@ -286,6 +296,16 @@ def ad_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 # --- the whole regression job ----------------------------------------------
 
 
+def fit_all_models(train: DataFrame) -> dict:
+    return {
+        "linear": regression.fit_linear(train),
+        "glm": regression.fit_glm(train, reg_param=0.3),
+        "tree": fit_tree_model(train),
+        "forest": fit_forest_model(train),
+        "boosted": fit_boosted_model(train),
+    }
+
+
 def run_model_comparison(spark: SparkSession, input_location: str, output_location: str, quarantine_location: str) -> str:
     """Quarantine incomplete rows, split, fit five models on training rows,
     score the test rows and write ``(model, r2, n_train, n_test)``.
@@ -299,13 +319,7 @@ def run_model_comparison(spark: SparkSession, input_location: str, output_locati
     ex = examples(raw).persist()
     try:
         train, test = ex.where("part = 'train'"), ex.where("part = 'test'")
-        models = {
-            "linear": regression.fit_linear(train),
-            "glm": regression.fit_glm(train, reg_param=0.3),
-            "tree": fit_tree_model(train),
-            "forest": fit_forest_model(train),
-            "boosted": fit_boosted_model(train),
-        }
+        models = fit_all_models(train)
         n_train = train.count()
         rows = []
         for name, m in models.items():
@@ -330,3 +344,37 @@ def ad_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "ad-model-comparison")
     run_model_comparison(spark, root, f"{base}/comparison", f"{base}/quarantine")
     return read_latest(spark, f"{base}/comparison")
+
+
+BOX = ["q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers", "n"]
+
+
+def run_model_diagnostics(spark: SparkSession, input_location: str, output_location: str) -> DataFrame:
+    """Held-out fit and box-plot numbers of the errors, one row for each sales model.
+
+    Written under ``output_location``: ``predictions`` with each model's test errors,
+    ``scatter`` with its binned actual-versus-predicted counts, and ``iterations``
+    of the linear fit.
+    """
+    ex = examples(ad_spend(spark, input_location)).persist()
+    try:
+        models = fit_all_models(ex.where("part = 'train'"))
+        test = ex.where("part = 'test'")
+        scored = [m.transform(test).select(F.lit(name).alias("model"), "ad_id", "label", "prediction") for name, m in models.items()]
+        write_version(diagnostics.residuals(reduce(DataFrame.unionByName, scored)), f"{output_location}/predictions")
+        write_version(spark.createDataFrame([("linear", int(models["linear"].summary.totalIterations))], "model string, iterations int"), f"{output_location}/iterations")
+    finally:
+        ex.unpersist()
+    errors = read_latest(spark, f"{output_location}/predictions")
+    found, scatter = [], []
+    for name in models:
+        own = errors.where(F.col("model") == name).select("label", "prediction")
+        box = diagnostics.residual_box(own).first().asDict()
+        found.append((name, regression.evaluate_r2(own).first().r2, *[box[c] for c in BOX]))
+        scatter.append(diagnostics.actual_vs_predicted(own).select(F.lit(name).alias("model"), "*"))
+    write_version(reduce(DataFrame.unionByName, scatter), f"{output_location}/scatter")
+    return spark.createDataFrame(found, "model string, r2 double, q1 double, median double, q3 double, whisker_lo double, whisker_hi double, n_outliers long, n long")
+
+
+def ad_model_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    return run_model_diagnostics(spark, root, work_location(spark, "ad-model-diagnostics"))
