@@ -1,21 +1,28 @@
 """Even shards that keep linked documents together.
 
-Balanced label propagation: documents start in shards drawn by their ids.  In
-each round, linked documents move to the shard where most of their neighbours
-are, as far as that shard's quota has room; a group too large for one shard
-fills several, one after the other.  Documents without links then fill the
-shards up, so the numbers of rows are exactly even and no link is cut for it.
+Balanced label propagation: documents start in shards drawn by their ids.  In each
+round, linked documents want to move to the shard with most of their neighbours, of
+those that have room.  How many may go is settled between the shards: two of them
+change as many as both want to, and the others go as far as there is room.  Meanwhile
+a shard may hold a little more than its share, so some shard always has room.  A group
+too large for one shard fills several.  What overfills a shard in the end leaves in
+whole groups and fills the gaps of others, with the documents without links, so the
+numbers of rows are exactly even.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.llm.batches import read_table
+from tabstat.operators.ranks import running_totals
 
-# Rows that are numbered in one piece.
-_PIECE = 100_000
+# A group that takes this part of a shard's quota stays there; further members go elsewhere.
+SETTLED = 0.95
+# While documents move, a shard may hold this many times its quota.
+SLACK = 1.25
 
 
 def _draw(*what: Column) -> Column:
@@ -28,52 +35,52 @@ def _values(values: list[float], index: str | Column) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])[F.col(index) if isinstance(index, str) else index]
 
 
-def number_rows(df: DataFrame, rows: int, id_col: str, key: str, number_col: str) -> DataFrame:
-    """Number the rows of each key from 0 without gaps, in no order of note.
+def exchange_shares(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The part of the rows that want to move between two shards that may do so.
 
-    Rows are dealt into pieces by a hash of their id and numbered within these;
-    a piece starts where the pieces before it end.  No task gets a whole key.
+    ``wanted`` counts them, from one shard (row) to another (column).  Two shards
+    change as many rows as both want to; all others enter as far as there is room.
     """
-    pieces = df.withColumn("piece", F.pmod(F.xxhash64(id_col), F.lit(1 + rows // _PIECE)))
-    sizes = pieces.groupBy(key, "piece").agg(F.count("*").alias("rows"))
-    before = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(key, "piece", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy(key, "piece").orderBy(id_col)
-    numbered = pieces.withColumn("within", F.row_number().over(within) - 1).join(starts, [key, "piece"])
-    return numbered.withColumn(number_col, F.col("start") + F.col("within")).drop("piece", "start", "within")
+    swapped = np.minimum(wanted, wanted.T)
+    rest = wanted - swapped
+    part = np.minimum(1, np.maximum(room, 0) / np.maximum(rest.sum(0), 1))
+    return (swapped + rest * part) / np.maximum(wanted, 1)
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, rounds: int, id_col: str, group_col: str) -> DataFrame:
-    """Move linked rows (``id_col``, ``group_col``, ``shard``, ...) towards their neighbours.
+def propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
+    """Move linked rows (``id``, ``group``, ``shard``, ...) towards their neighbours.
 
-    Rows of equal ``group_col`` are linked.  A shard takes no more rows than its
-    ``quota`` in the mean; what is moved is counted per group and shard, so a
-    large group costs no more than a small one.  Stops when no row wants to move.
+    Rows of equal ``group`` are linked.  What is moved is counted per group and
+    shard, so a large group costs no more than a small one.  Stops when hardly any
+    row can move.
     """
+    load = np.zeros(shards)
     for turn in range(rounds):
-        votes = linked.groupBy(group_col, "shard").agg(F.count("*").alias("rows")).checkpoint()
-        load = [0] * shards
-        for shard, rows in votes.groupBy("shard").agg(F.sum("rows")).collect():  # one row per shard
+        votes = linked.groupBy("group", "shard").agg(F.count("*").alias("votes")).checkpoint()
+        load[:] = 0
+        for shard, rows in votes.groupBy("shard").agg(F.sum("votes")).collect():  # one row per shard
             load[shard] = rows
-        room = [max(0.0, quota - rows) for rows in load]
-        weight = F.struct("rows", F.xxhash64(group_col, "shard").alias("tie"), "shard")
-        is_open = _values(room, "shard") > quota / 100
-        best = votes.where(is_open).groupBy(group_col).agg(F.max(weight).alias("best"))
-        moves = votes.join(best, group_col).where(weight < F.col("best"))
-        moves = moves.select(group_col, "shard", F.col("best.shard").alias("to"), "rows").checkpoint()
-        wanted = [0] * shards
-        for shard, rows in moves.groupBy("to").agg(F.sum("rows")).collect():  # one row per shard
-            wanted[shard] = rows
-        if not any(wanted):
+        movable = votes.where(F.col("votes") < SETTLED * quota)
+        # Ties fall otherwise in each round, so nobody waits for a full shard for ever.
+        weight = F.struct("votes", F.xxhash64("group", "shard", F.lit(turn)).alias("tie"), "shard")
+        room = SLACK * quota - load
+        is_open = _values(room.tolist(), "shard") > quota / 100
+        best = movable.where(is_open).groupBy("group").agg(F.max(weight).alias("best"))
+        moves = movable.join(best, "group").where(F.col("shard") != F.col("best.shard"))
+        moves = moves.select("group", "shard", F.col("best.shard").alias("to"), "votes").checkpoint()
+        wanted = np.zeros((shards, shards))
+        for shard, to, rows in moves.groupBy("shard", "to").agg(F.sum("votes")).collect():  # one row per pair of shards
+            wanted[shard, to] = rows
+        share = exchange_shares(wanted, room)
+        if (wanted * share).sum() <= load.sum() / 1_000:
             break
-        share = [min(1.0, free / rows) if rows else 0.0 for free, rows in zip(room, wanted)]
         # Groups move as one, unless they are so large that they would overfill the shard.
-        lot = F.when(F.col("rows") > quota / 20, _draw(F.col(id_col), F.lit(turn))).otherwise(_draw(F.col(group_col), F.lit(turn)))
-        moving = F.col("to").isNotNull() & (lot < _values(share, F.coalesce("to", F.lit(0))))
+        lot = F.when(F.col("votes") > quota / 20, _draw(F.col("id"), F.lit(turn))).otherwise(_draw(F.col("group"), F.lit(turn)))
+        moving = F.col("to").isNotNull() & (lot < _values(share.ravel().tolist(), F.col("shard") * shards + F.coalesce("to", F.lit(0))))
         linked = (
-            linked.join(moves, [group_col, "shard"], "left")
+            linked.join(moves, ["group", "shard"], "left")
             .withColumn("shard", F.when(moving, F.col("to")).otherwise(F.col("shard")))
-            .drop("to", "rows")
+            .drop("to", "votes")
             .checkpoint()
         )
     return linked
@@ -84,33 +91,36 @@ def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 12, id_col:
 
     Rows with equal ``group_col`` are linked; NULL links to nothing.  Adds
     ``shard`` (from 0; counts differ by one at most) and ``slot`` (position in
-    the shard, from 0 without gaps).  Other columns pass through.  An empty
-    table gives an empty result, and rows that repeat an id are rows like any others.
+    the shard, from 0 without gaps).  Other columns pass through, whatever their
+    names; ones named like the added two are replaced.  An empty table gives an
+    empty result, and rows that repeat an id are rows like any others.
     """
-    first = F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")
-    rows = rows.withColumn("shard", first).checkpoint()
+    others = F.struct(*[F.col(c) for c in rows.columns if c not in ("shard", "slot")])
+    rows = rows.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int").alias("shard"), others.alias("row"), F.lit(1).alias("one"))
+    rows = rows.checkpoint()
     total = rows.count()
-    sizes = rows.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(F.count("*").alias("members"))
-    marked = rows.join(sizes.where("members > 1"), group_col, "left").checkpoint()
+    sizes = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.count("*").alias("members"))
+    marked = rows.join(sizes.where("members > 1"), "group", "left").checkpoint()
     linked = marked.where("members > 1").drop("members")
     alone = marked.where("members is null").drop("members")
-    linked = propagate(linked, shards, total / shards, rounds, id_col, group_col)
+    linked = propagate(linked, shards, total / shards, rounds)
 
+    # In the order of their groups, so that what is over a shard's target is whole groups.
     target = [total // shards + (shard < total % shards) for shard in range(shards)]
-    linked = number_rows(linked, total, id_col, "shard", "slot").checkpoint()
+    linked = running_totals(linked, ["group", "id"], {"slot": ("sum", "one")}, ["shard"]).checkpoint()
     stays = F.col("slot") < _values(target, "shard")
     load = [0] * shards
     for shard, count in linked.where(stays).groupBy("shard").count().collect():  # one row per shard
         load[shard] = count
     # Everything else fills the gaps: numbers run through the shards' free slots.
-    rest = alone.unionByName(linked.where(~stays).drop("slot")).drop("shard").withColumn("all", F.lit(0))
-    rest = number_rows(rest, total, id_col, "all", "number").drop("all")
+    rest = linked.where(~stays).drop("slot").withColumn("alone", F.lit(0)).unionByName(alone.withColumn("alone", F.lit(1)))
+    rest = running_totals(rest.drop("shard"), ["alone", "group", "id"], {"number": ("sum", "one")})
     ends = [sum(target[: s + 1]) - sum(load[: s + 1]) for s in range(shards)]
     shard = sum((F.when(F.col("number") >= end, 1).otherwise(0) for end in ends), F.lit(0))
     rest = rest.withColumn("shard", shard.cast("int"))
     starts = [used - begin for used, begin in zip(load, [0, *ends])]
-    rest = rest.withColumn("slot", (F.col("number") + _values(starts, "shard")).cast("long")).drop("number")
-    return linked.where(stays).unionByName(rest)
+    rest = rest.withColumn("slot", F.col("number") + _values(starts, "shard"))
+    return linked.where(stays).select("row", "shard", "slot").unionByName(rest.select("row", "shard", "slot")).select("row.*", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabstat.llm.components import connected_components
 from tabstat.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
-from tabstat.llm.sharding import balanced_shards
+from tabstat.llm.sharding import balanced_shards, exchange_shares
 from tabstat.llm.simhash import compare_blocks, fingerprint, near_duplicates, near_links
 
 SCHEMA = "doc_id long, text string, digest string, shard int"
@@ -117,3 +117,25 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len(split) < 20 and len(groups["hot"]) < 7
     empty = spark.createDataFrame([], "doc_id long, group string")
     assert balanced_shards(empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 4])
+def test_copies_share_a_shard_when_every_row_has_some(spark, size):
+    rows = [(i, f"g{i % (4000 // size)}", i, "clash") for i in range(4000)]
+    names = "doc_id long, group string, members int, one string"
+    got = balanced_shards(spark.createDataFrame(rows, names).repartition(3)).collect()
+    shards, groups = defaultdict(list), defaultdict(set)
+    for r in got:
+        assert r.members == r.doc_id and r.one == "clash"
+        shards[r.shard].append(r.slot)
+        groups[r.group].add(r.shard)
+    assert all(sorted(s) == list(range(250)) for s in shards.values()) and len(shards) == 16
+    assert sum(len(s) == 1 for s in groups.values()) >= 0.95 * len(groups)
+
+
+def test_full_shards_exchange_rows():
+    wanted = np.array([[0, 10, 0], [4, 0, 0], [0, 6, 0]])
+    moved = lambda room: (wanted * exchange_shares(wanted, np.array(room))).tolist()
+    assert moved([0, 0, 0]) == [[0, 4, 0], [4, 0, 0], [0, 0, 0]]
+    assert moved([-5, 6, 0]) == [[0, 7, 0], [4, 0, 0], [0, 3, 0]]
+    assert moved([0, 99, 0]) == wanted.tolist()
