@@ -8,6 +8,10 @@ one scan per column; percentiles use the distributed exact rank search of
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -317,4 +321,35 @@ def prospect_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def profile_clusters(points: DataFrame, measures: list[str]) -> DataFrame:
+    """Per cluster and measure, how far the cluster's mean lies from that of all.
 
+    ``points`` has ``cluster``, ``target`` and ``features``, the vector of
+    ``measures``.  ``separation`` is in standard deviations over all points, and
+    ranked within each cluster by size, equal ones in the order of the measures.
+    """
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], CLUSTER_PROFILE)
+    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
+    whole = points.select(moments.alias("m")).first().m
+    n = whole["count"]
+    spread = [math.sqrt(v * (n - 1) / n) for v in whole["variance"]]
+    per_measure = list(enumerate(zip(measures, map(float, whole["mean"]), spread)))
+    overall = points.sparkSession.createDataFrame([(i, c, m, s) for i, (c, m, s) in per_measure], "pos int, column_name string, overall_mean double, spread double")
+    groups = points.groupBy("cluster").agg(F.count("*").alias("n_points"), F.avg((F.col("target") == 1).cast("int")).alias("target_rate"), Summarizer.mean(F.col("features")).alias("mean"))
+    long = groups.select("cluster", "n_points", "target_rate", F.posexplode(vector_to_array("mean")).alias("pos", "cluster_mean")).join(F.broadcast(overall), "pos")
+    long = long.withColumn("separation", F.try_divide(F.col("cluster_mean") - F.col("overall_mean"), "spread"))
+    order = Window.partitionBy("cluster").orderBy(F.abs("separation").desc_nulls_last(), "pos")
+    return long.withColumn("separation_rank", F.row_number().over(order)).select([c.split()[0] for c in CLUSTER_PROFILE.split(", ")])
+
+
+CLUSTER_PROFILE = "cluster int, column_name string, n_points long, target_rate double, cluster_mean double, overall_mean double, separation double, separation_rank int"
+
+
+def prospect_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What sets each k-means group of prospects apart."""
+    points = distinct_points(prospects(spark, root)).select("id_code", "target", "features").checkpoint()
+    if points.isEmpty():
+        return profile_clusters(points.withColumn("cluster", F.lit(0)), PROSPECT_VAR_COLUMNS)
+    model = classify.fit_kmeans(points, k=KMEANS_GROUPS, seed=42)
+    return profile_clusters(classify.assign_clusters(model, points, ["target", "features"]), PROSPECT_VAR_COLUMNS)

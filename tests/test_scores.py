@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 from compare import duck, same_rows
+from pyspark.ml.functions import array_to_vector
 
 from tabstat.plans import fraud, prospects
 from tabstat.plans.payments import transactions
@@ -90,3 +91,40 @@ def test_later_versions_and_new_categories(spark):
     assert plain[2].n_train == corrected[2].n_train == 200 and plain[2].n_test == 50
     assert plain[2].auc == corrected[2].auc > 0.8 and plain[2].mean_probability == pytest.approx(corrected[2].mean_probability)
     assert (plain[1].n_train, plain[1].auc) == (0, None)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_fraud_models_side_by_side(spark, data_dir, folder):
+    root, place = f"{data_dir}/{folder}", os.path.join(tempfile.mkdtemp(prefix="comparison-"), "scores")
+    got = fraud.run_fraud_comparison(fraud.current(spark, root), fraud.identities(spark, root), place).collect()
+    part = "CAST('0x' || substr(md5('42:' || transaction_id), 1, 8) AS UBIGINT) / 4294967296.0 < 0.6"
+    [want] = duck(root).execute(f"SELECT count(DISTINCT transaction_id) FILTER (WHERE {part}), count(DISTINCT transaction_id) FILTER (WHERE NOT {part}) FROM transactions").fetchall()
+    assert [r.model for r in got] == ["logistic", "tree", "forest", "boosted"] and all((r.n_train, r.n_test) == want for r in got)
+    scores = read_latest(spark, place).toPandas()
+    for r in got:
+        own = scores[scores.model == r.model]
+        diff = own.probability[own.label == 1].to_numpy()[:, None] - own.probability[own.label == 0].to_numpy()
+        assert len(own) == r.n_test and r.auc == pytest.approx(((diff > 0) + (diff == 0) / 2).mean())
+
+
+def test_comparison_without_frauds(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    got = fraud.run_fraud_comparison(fraud.current(spark, root).where("is_fraud = 0"), fraud.identities(spark, root), "unused").collect()
+    assert all(r.auc is None and r.n_fraud == 0 and r.n_train > 0 for r in got)
+
+
+def test_cluster_profile(spark):
+    rng = np.random.default_rng(4)
+    x, cluster, target = rng.normal(3, [1, 5, 1], (200, 3)), rng.integers(0, 3, 200), rng.integers(0, 2, 200)
+    x[:, 2] = 6.0
+    rows = [(int(c), int(t), v.tolist()) for c, t, v in zip(cluster, target, x)]
+    points = spark.createDataFrame(rows, "cluster int, target int, features array<double>").withColumn("features", array_to_vector("features"))
+    got = prospects.profile_clusters(points, ["a", "b", "c"]).collect()
+    assert len(got) == 9
+    for r in got:
+        i, own = "abc".index(r.column_name), cluster == r.cluster
+        assert (r.n_points, r.target_rate) == (own.sum(), pytest.approx(target[own].mean()))
+        assert (r.cluster_mean, r.overall_mean) == pytest.approx((x[own, i].mean(), x[:, i].mean()))
+        gaps = [abs(x[own, j].mean() - x[:, j].mean()) / x[:, j].std() for j in range(2)]
+        assert r.separation is None and r.separation_rank == 3 if i == 2 else abs(r.separation) == pytest.approx(gaps[i]) and r.separation_rank == 1 + (gaps[i] < gaps[1 - i])
+    assert prospects.profile_clusters(points.limit(0), ["a", "b", "c"]).count() == 0
