@@ -81,13 +81,20 @@ class LanguageModel:
         self.chances = (counts + 0.5) / (counts + 0.5).sum(axis=0) if languages else counts
 
     def word_scores(self, table: WordTable, index: pd.Index) -> np.ndarray:
-        """Log probability of each distinct word in each language."""
+        """Log probability of each distinct word in each language.
+
+        The sums are scaled for each byte by the root of the rarest piece's inverse
+        chance, half way between the least and the greatest that a byte can be worth,
+        so that neither very rare nor very common words leave the range of numbers.
+        """
         chances = np.vstack([self.chances, np.zeros(len(self.languages))])
+        scale = self.chances.min(axis=0) ** -0.5
         sums = np.zeros((table.bytes.shape[1] + 1, len(table.sizes), len(self.languages)))
         sums[0] = 1
+        scaled = [chances * scale**size for size in range(PIECE + 1)]
         for end, size, reach, piece in table.pieces(index):
-            sums[end, :reach] += sums[end - size, :reach] * chances[piece]
-        return np.log(sums[table.sizes, np.arange(len(table.sizes))])
+            sums[end, :reach] += sums[end - size, :reach] * scaled[size][piece]
+        return np.log(sums[table.sizes, np.arange(len(table.sizes))]) - table.sizes[:, None] * np.log(scale)
 
     def predict(self, batch: list[str], index: pd.Index) -> tuple[list[str], list[float]]:
         """The likeliest language of each text, and its share among the languages."""
