@@ -146,8 +146,3 @@ def keyed_split(df: DataFrame, key: str, train_fraction: float = 0.6, seed: int
     """
     u = hash_fraction(F.col(key), seed)
     return df.where(u < train_fraction), df.where(u >= train_fraction)
-
-
-def random_split(df: DataFrame, weights=(0.6, 0.4), seed: int = 42) -> list[DataFrame]:
-    """Spark's sampling split; repeatable only for a fixed partitioning."""
-    return df.randomSplit(list(weights), seed)

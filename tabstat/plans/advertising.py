@@ -9,9 +9,10 @@ in that order; the label is ``sales``, the table's last column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,8 @@ def usable_rows(ads: DataFrame) -> DataFrame:
 def examples(ads: DataFrame) -> DataFrame:
     """``(ad_id, part, features, label)`` for usable rows."""
     rows = usable_rows(ads).withColumn("part", keyed_part(F.col("ad_id"), TRAIN_FRACTION, SPLIT_SEED))
-    vec = features.assemble_features(rows, BUDGETS)
-    return vec.select("ad_id", "part", "features", F.col(LABEL).cast("double").alias("label"))
+    rows = frame.derive_column(frame.cast_double(rows, [LABEL]), "label", F.col(LABEL))
+    return features.assemble_features(rows, BUDGETS).select("ad_id", "part", "features", "label")
 
 
 def split_examples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -229,22 +230,18 @@ def ad_ridge_path(spark: SparkSession, root: str) -> DataFrame:
 # --- tree models -----------------------------------------------------------
 
 
-def _tree_pipeline(estimator) -> Pipeline:
-    return Pipeline(stages=[features.vector_indexer(4, "features", "indexedFeatures"), estimator])
+def _on_indexed(train: DataFrame, fit: Callable) -> PipelineModel:
+    """A model on features of which those with few values count as categories."""
+    index = features.vector_indexer(4, "features", "indexedFeatures").fit(train)
+    return PipelineModel([index, fit(index.transform(train), "indexedFeatures")])
 
 
-def fit_tree_model(train: DataFrame):
-    from pyspark.ml.regression import DecisionTreeRegressor
+def fit_tree_model(train: DataFrame) -> PipelineModel:
+    return _on_indexed(train, regression.fit_tree)
 
-    return _tree_pipeline(DecisionTreeRegressor(featuresCol="indexedFeatures", maxDepth=5, maxBins=32)).fit(train)
 
-
-def fit_forest_model(train: DataFrame):
-    from pyspark.ml.regression import RandomForestRegressor
-
-    return _tree_pipeline(
-        RandomForestRegressor(featuresCol="indexedFeatures", numTrees=20, maxDepth=5, seed=SPLIT_SEED)
-    ).fit(train)
+def fit_forest_model(train: DataFrame) -> PipelineModel:
+    return _on_indexed(train, regression.fit_forest)
 
 
 def fit_boosted_model(train: DataFrame):

@@ -131,9 +131,8 @@ FROM transactions
 def card_product_concat(spark: SparkSession, root: str) -> DataFrame:
     """Product code as stored followed by the card id, as one label."""
     tx = transactions(spark, root)
-    return frame.concat_columns(tx, ["product_cd", "card1"], out="card_product").select(
-        "transaction_id", "received_at", "card_product"
-    )
+    labelled = frame.concat_columns(tx, ["product_cd", "card1"], out="card_product")
+    return frame.select_columns(labelled, ["transaction_id", "received_at", "card_product"])
 
 
 CARD_PRODUCT_CONCAT_SQL = """
@@ -166,7 +165,7 @@ WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.transaction_id = i.transa
 def top_transactions_by_amount(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` largest current payments, ties to the smaller id."""
     cur = current(spark, root).where(is_present("transaction_amt"))
-    top = cur.orderBy(F.col("transaction_amt").desc(), F.col("transaction_id").asc()).limit(n)
+    top = frame.preview(cur, n, [F.col("transaction_amt").desc(), F.col("transaction_id").asc()])
     # The ranking window runs over the n rows left after the top-k.
     from pyspark.sql import Window
 

@@ -15,8 +15,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabstat.functions.columns import hash_fraction, present_or_null
-from tabstat.operators import classify, frame, stats
+from tabstat.functions.columns import present_or_null
+from tabstat.operators import classify, features, frame, stats
 from tabstat.operators.ranks import equal_bins, pair_auc
 from tabstat.operators.sparse import sparse_logistic_fits
 from tabstat.operators.stats import complete_rows
@@ -200,8 +200,7 @@ def distinct_points(df: DataFrame) -> DataFrame:
 def target_examples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Training and test examples ``(id_code, features, label)`` of the target."""
     pts = distinct_points(prospects(spark, root)).select("id_code", "features", F.col("target").cast("double").alias("label")).checkpoint()
-    u = hash_fraction(F.col("id_code"), 42)
-    return pts.where(u < 0.6), pts.where(u >= 0.6)
+    return features.keyed_split(pts, "id_code")
 
 
 def prospect_target_classifier(spark: SparkSession, root: str) -> DataFrame:
