@@ -40,6 +40,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the storage that Spark would look for it in."""
+    fs, jvm = _fs(spark, path)
+    return fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)).toString()
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, jvm = _fs(spark, pattern)
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
