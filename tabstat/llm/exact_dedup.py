@@ -6,9 +6,9 @@ Most documents have no copy, so their texts need not travel.  Each partition
 coded gaps of about two bits more than their information.  An owner answers
 each sender with a bitmap: which of its fingerprints another sender has too.
 Only the documents marked there, or repeated within their partition, are
-suspects; only their texts are compared, byte by byte.  Finding these texts by
-id moves no others while the suspects' ids are few enough to be sent to every
-task; beyond that Spark sorts the documents by id once.
+suspects; only their texts are shuffled, and compared byte by byte.  Every task
+finds them by a bitmap of hashed ids, whose size is fixed.  The few other
+documents that fall on a marked bit do no harm: their texts equal no other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ from tabstat.llm.batches import read_table, slices, texts
 
 # Fingerprints that one owner decodes at a time.
 PER_OWNER = 2_000_000
+# Partitions are joined into at most this many senders, so that a message holds about a thousand fingerprints or more.
+SENDERS = 2_000
+# Bits that mark suspects: a bitmap of 16 MB.
+MARKS = 1 << 27
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -127,6 +131,16 @@ def _suspects(rows: pa.Table, answers: pa.Table) -> pa.Table:
     return rows.filter(pa.array(repeated[inverse])).select(["id"])
 
 
+def _marked(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` shares its bit with one of the suspects'."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    place = bit % 32768
+    marks = suspects.groupBy(F.floor(bit / 32768).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.floor(bit / 32768) == F.col("part")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return docs.join(F.broadcast(marks), found, "left_semi")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Mark, among documents of equal text, the one with the largest id to keep.
 
@@ -138,16 +152,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     an empty result.
     """
     rows = _digests(docs, id_col, text_col).checkpoint()
-    owners = 1 + rows.count() // PER_OWNER
+    count, last = rows.agg(F.count("*"), F.max("sender")).first()
+    owners = 1 + count // PER_OWNER
+    rows = rows.withColumn("sender", F.floor(F.col("sender") / (1 + (last or 0) // SENDERS)).cast("int"))
     sent = rows.select("sender", "print").groupBy("sender").applyInArrow(_send(owners), "owner int, sender int, coded binary")
     answers = sent.groupBy("owner").applyInArrow(_answer, "owner int, sender int, n long, bitmap binary")
     kind = docs.schema[id_col].dataType.simpleString()
     suspects = rows.select("id", "print", "sender").groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(_suspects, f"id {kind}")
-    suspects = suspects.distinct().withColumnRenamed("id", "suspect").checkpoint()
 
     checked = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    checked = checked.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
-    groups = checked.groupBy(F.translate("text", _UPPER, _LOWER).alias("text")).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = _marked(checked, suspects).groupBy(F.translate("text", _UPPER, _LOWER).alias("text")).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.where("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
     return rows.join(groups, "digest", "left").select(
         F.col("id").alias(id_col),

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabstat.llm import exact_dedup
 from tabstat.llm.components import connected_components
 from tabstat.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from tabstat.llm.sharding import balanced_shards, exchange_shares
@@ -42,6 +43,20 @@ def test_exact_duplicates(docs):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("constant, value", [("MARKS", 32768), ("MARKS", 1), ("SENDERS", 1), ("PER_OWNER", 3)])
+def test_exact_duplicates_do_not_depend_on_sizes(monkeypatch, docs, constant, value):
+    want = Counter(exact_duplicates(docs).collect())
+    monkeypatch.setattr(exact_dedup, constant, value)
+    assert Counter(exact_duplicates(docs).collect()) == want
+
+
+def test_only_suspects_are_marked(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) id")
+    suspects = rows.where("id % 1000 = 3 or id is null")
+    marked = {r.id for r in exact_dedup._marked(rows, suspects).collect()}
+    assert {r.id for r in suspects.collect()} <= marked and len(marked) < 25
+
+
 def test_fingerprint_by_definition():
     import xxhash
 
