@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 import tiktoken
 
+from tabstat.llm import token_files
 from tabstat.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from tabstat.llm.decontaminate import benchmark_passages, best_alignment
 from tabstat.llm.language import fit_languages, identify_languages
 from tabstat.llm.language_model import score_texts
 from tabstat.llm.main_text import main_text
 from tabstat.llm.quality import fit_quality
-from tabstat.llm.token_files import count_document_tokens
+from tabstat.llm.token_files import count_document_tokens, read_token_files, write_token_files
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Made-up texts with odd white space, signs, scripts and a very long word.
@@ -163,3 +164,18 @@ def test_token_files(spark):
     blocks.append(("b", 99, None))
     got = count_document_tokens(spark.createDataFrame(blocks, "file string, block long, tokens binary"), separator)
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_token_files_are_read_by_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "RANGE", 64)
+    monkeypatch.setattr(token_files, "PER_TASK", 3)
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(0, 9, size).tolist() for size in (500, 0, 1, 31, 32, 7)] + [None]
+    folder = f"file:{tmp_path}/token files"
+    write_token_files(spark.createDataFrame([(d,) for d in docs], "token_ids array<int>").repartition(2), folder, 9)
+    blocks = read_token_files(spark, folder)
+    assert blocks.rdd.getNumPartitions() > 2 and blocks.selectExpr("max(length(tokens))").first()[0] == 64
+    got = count_document_tokens(blocks, 9).collect()
+    assert Counter(r.n_tokens for r in got) == Counter(len(d or []) for d in docs)
+    write_token_files(spark.createDataFrame([], "token_ids array<int>"), f"file:{tmp_path}/none", 9)
+    assert count_document_tokens(read_token_files(spark, f"file:{tmp_path}/none"), 9).count() == 0
