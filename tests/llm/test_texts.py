@@ -101,6 +101,30 @@ def test_main_text_is_found_by_its_lines_with_and_without_marks():
     assert main_text("<div><p>A short note.</p><p>It ends here.</p></div>") == "A short note.\nIt ends here."
 
 
+def test_main_text_on_wrapped_pages():
+    story = "A sentence of the story. " * 6
+    text = f"<h1>Fish</h1><p>{story}</p><p>It ends here.</p>"
+    want = f"Fish\n{story.strip()}\nIt ends here."
+    around = "<div class='nav'><a href='/'>Home</a></div><div class='user-comments'><p>" + "I liked this story a lot. " * 4 + "</p></div>"
+    for start, end in (
+        ("<form action='/'><input name='state'>", "</form>"),
+        ("<div class='container with-sidebar'>", "</div>"),
+        ("<div class='page nav-open'><div>", "</div></div>"),
+        ("<form><div id='page-with-menu'>", "</div></form>"),
+    ):
+        assert main_text(f"<body>{start}{text}{around}{end}<footer>Imprint</footer></body>") == want
+        assert main_text(f"<body>{start}<article>{text}</article>{around}{end}</body>") == want
+    assert main_text(f"<body><form><p>Search all our stories by name</p></form>{text}</body>") == want
+
+
+def test_all_of_a_marked_article_is_kept():
+    story = "A sentence of the story. " * 6
+    for last in ("<p>See <a href='/'>the whole report of the year</a></p>", "<ul><li>One thing of many</li><li><a href='/'>The whole report</a></li></ul>"):
+        page = f"<article><h1>Fish</h1><div class='social-history'><p>{story}</p></div><div class='share-buttons'>Share this with friends</div>{last}</article>"
+        text = main_text(page)
+        assert text.startswith(f"Fish\n{story.strip()}\n") and "Share" not in text and text.endswith(("report of the year", "of many\nThe whole report"))
+
+
 # Made-up sentences in two languages.
 EN, DE = "the house and the garden of my father were sold with this", "das haus und der garten von meinem vater wurden mit diesem verkauft"
 
