@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,21 @@ def read_checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> tu
     return good, rows.where(F.col(_RECORD).isNotNull()).select(F.col(_RECORD).alias("record"), reason.alias("reason"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A floating-point number as text without an exponent, digit for digit."""
+    text = number.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits, power = F.concat(part(2), part(3)), part(4).try_cast("int")
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.concat(part(1), F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
-    """Header CSV with NULL as an empty field; numbers as plain text."""
+    """Header CSV with NULL as an empty field; numbers as plain decimal text."""
+    numbers = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    df = df.select([plain_decimal(df[c]).alias(c) if c in numbers else df[c] for c in df.columns])
     df.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
     return path
 
