@@ -16,16 +16,16 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabstat.llm.batches import read_table, with_columns
+from tabstat.operators.ranks import running_totals
+from tabstat.operators.stats import exact_percentiles
 
-# Labelled documents that the weights are learned from, at most.
-SAMPLE = 20_000
-# Bad documents that each good one is compared with.
+# Comparisons of each document that has the more frequent label.
 RIVALS = 4
 # A document at the limit has this score.
 LIMIT = 0.7
@@ -90,36 +90,45 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Learn a model from documents labelled 1 (good) or 0 (bad).
+    """Learn a model from all documents labelled 1 (good) or 0 (bad).
 
-    Of more than 20,000 labelled documents those with the smallest hash of
-    their id are used; other label values and NULL are left out.  Without
-    both labels there is nothing to prefer: all weights are 0 and the model
-    accepts everything.
+    Other label values and NULL are left out.  Without both labels there is
+    nothing to prefer: all weights are 0 and the model accepts everything.
     """
     known = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where("label in (0, 1)").dropDuplicates([id_col])
-    known = known.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
-    # At most SAMPLE short rows, so they can be sent to every task.
-    sample = docs.select(id_col, text_col).join(F.broadcast(known), id_col)
-    rows = add_features(sample, text_col).select(F.hash(id_col).alias("order"), "label", "features").collect()
-    rows.sort()
-    good, bad = (np.array([r.features for r in rows if r.label == value]) for value in (1, 0))
-    if not len(good) or not len(bad):
-        return QualityModel([0.0] * len(FEATURES), 0.0)
-
-    # Each document meets rivals in turn, so that all take part about equally.
-    count = RIVALS * max(len(good), len(bad))
-    turn = np.arange(count)
-    differences = good[turn % len(good)] - bad[(turn + turn // math.lcm(len(good), len(bad))) % len(bad)]
-    sign = np.where(turn % 2, 1.0, -1.0)
-    pairs = [(float(s > 0), (d * s).tolist()) for s, d in zip(sign, differences)]
-    table = docs.sparkSession.createDataFrame(pairs, "label double, difference array<double>")
-    table = table.select("label", array_to_vector("difference").alias("features"))
-    model = LogisticRegression(fitIntercept=False, standardization=True, regParam=1e-4, maxIter=200).fit(table)
-    weights = model.coefficients.toArray()
-
-    scores = np.concatenate([good, bad]) @ weights
-    return QualityModel(weights.tolist(), float(np.quantile(scores, len(bad) / len(scores))))
+    # The join comes after the features, so that no texts are shuffled.
+    rows = add_features(docs.select(id_col, text_col), text_col).select(id_col, "features").join(known, id_col)
+    rows = rows.select(F.hash(id_col).alias("order"), "label", "features", F.lit(1).alias("one row")).persist()
+    try:
+        n_bad, n_good = rows.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+        if not n_good or not n_bad:
+            return QualityModel([0.0] * len(FEATURES), 0.0)
+        placed = running_totals(rows, ["order", "features"], {"place": ("sum", "one row")}, ["label"])
+        model = LogisticRegression(fitIntercept=False, standardization=True, regParam=1e-4, maxIter=200).fit(preference_pairs(placed, n_good, n_bad))
+        scored = model.transform(rows.select(array_to_vector("features").alias("features")))
+        limit = exact_percentiles(scored.select(vector_to_array("rawPrediction")[1].alias("score")), ["score"], [n_bad / (n_good + n_bad)]).first().value
+    finally:
+        rows.unpersist()
+    return QualityModel(model.coefficients.toArray().tolist(), limit)
+
+
+def preference_pairs(placed: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Differences between the features of good and bad documents, as examples.
+
+    ``placed`` numbers the documents of each label from 0 as ``place``.  Each
+    document meets rivals in turn, so that all take part about equally.  Every
+    other pair is good minus bad, with label 1, and the rest the reverse.
+    """
+    turn = F.col("id")
+    pairs = placed.sparkSession.range(RIVALS * max(n_good, n_bad)).select(
+        (turn % 2).cast("double").alias("label"),
+        (turn % n_good).alias("good place"),
+        ((turn + F.floor(turn / math.lcm(n_good, n_bad))) % n_bad).alias("bad place"),
+    )
+    side = lambda value, name: placed.where(F.col("label") == value).select(F.col("place").alias(f"{name} place"), F.col("features").alias(name))
+    met = pairs.join(side(1, "good"), "good place").join(side(0, "bad"), "bad place")
+    difference = F.zip_with("good", "bad", lambda g, b: F.when(F.col("label") == 1, g - b).otherwise(b - g))
+    return met.select("label", array_to_vector(difference).alias("features"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

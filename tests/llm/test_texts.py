@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tabstat.llm import token_files
 from tabstat.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
@@ -157,6 +158,17 @@ def test_quality_ranks_held_out_texts(spark):
     assert all(r.score == pytest.approx(0.7) for r in fit_quality(docs, labels.limit(0)).score(docs).collect())
 
 
+def test_quality_learns_from_every_label(spark):
+    """Made-up documents: the few bad ones have the largest hashes among many."""
+    ids = [r.id for r in spark.range(20_050).orderBy(F.xxhash64("id"), "id").collect()]
+    bad = set(ids[20_000:])
+    docs = spark.range(20_050).select(F.col("id").alias("doc_id"), F.when(F.col("id").isin(bad), "WIN!! BIG!! WIN!!").otherwise("a quiet line of words").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("text").startswith("WIN"), 0).otherwise(1).alias("quality"))
+    model = fit_quality(docs, labels)
+    good, poor = model.score(spark.createDataFrame([(0, "a quiet line of words"), (1, "WIN!! BIG!! WIN!!")], "doc_id int, text string")).orderBy("doc_id").collect()
+    assert good.score > 0.6 > poor.score
+
+
 def test_language_model(spark):
     texts = sentences(EN, 300, 7) + ["", None, "unseen qxz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
