@@ -311,13 +311,9 @@ KMEANS_GROUPS = 8
 
 def prospect_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Eight groups of prospects by k-means run until no centre moves."""
-    pts = distinct_points(prospects(spark, root)).select("id_code", "features").persist()
-    try:
-        model = classify.fit_kmeans(pts, k=KMEANS_GROUPS, seed=42)
-        out = classify.assign_clusters(model, pts, ["id_code"]).checkpoint()
-    finally:
-        pts.unpersist()
-    return out
+    pts = distinct_points(prospects(spark, root)).select("id_code", "features").checkpoint()
+    model = classify.fit_kmeans(pts, k=KMEANS_GROUPS, seed=42)
+    return classify.assign_clusters(model, pts, ["id_code"]).checkpoint()
 
 
 def profile_clusters(points: DataFrame, measures: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabstat.functions.columns import hash_fraction
@@ -193,3 +194,18 @@ def test_kmeans_partition_is_converged(spark, data_dir):
     own = d[np.arange(len(x)), lab]
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-9)
     assert np.allclose(own, [out[p.id_code].distance for p in pts], rtol=1e-6)
+
+
+def test_kmeans_passes_have_few_tasks(spark):
+    context, group = spark.sparkContext, "k-means passes"
+    points = spark.range(0, 400, 1, 64).select(array_to_vector(F.array(F.rand(1), F.rand(2))).alias("features")).checkpoint()
+    context.setJobGroup(group, group)
+    try:
+        model = classify.fit_kmeans(points, k=3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    tasks = sorted(s.numTasks for s in stages if s)
+    assert len(model.clusterCenters()) == 3
+    assert tasks[len(tasks) // 2] <= context.defaultParallelism
