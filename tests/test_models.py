@@ -209,3 +209,10 @@ def test_kmeans_passes_have_few_tasks(spark):
     tasks = sorted(s.numTasks for s in stages if s)
     assert len(model.clusterCenters()) == 3
     assert tasks[len(tasks) // 2] <= context.defaultParallelism
+
+
+def test_examples_in_bounded_parts(spark):
+    rows = spark.range(0, 4000, 1, 1)
+    sizes = [r["count"] for r in classify.in_bounded_parts(rows, 4000, "id", 200).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 300
+    assert classify.in_bounded_parts(rows, 4000, "id") is rows
