@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_digest
 
 from tabstat.llm.batches import read_table, with_columns
-from tabstat.llm.components import connected_components
+from tabstat.llm.components import connected_components, smallest_reachable
 
 SEED = 42
 # Fingerprints in a block: two blocks are 16 KB, and comparing them takes milliseconds.
@@ -65,21 +65,6 @@ def add_fingerprints(docs: DataFrame, shingle: int = 3, text_col: str = "text",
     return with_columns(docs, text_col, {print_col: T.LongType()}, task)
 
 
-def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``size`` items reaches by the links a-b."""
-    label = np.arange(size)
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        label = label[label]
-        apart = label[a] != label[b]
-        a, b = a[apart], b[apart]
-    while (label != label[label]).any():
-        label = label[label]
-    return label
-
-
 def compare_blocks(host: np.ndarray, guest: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all pairs of the two blocks within ``radius`` bits.
 
@@ -93,7 +78,7 @@ def compare_blocks(host: np.ndarray, guest: np.ndarray, radius: int) -> tuple[np
         near = np.bitwise_count(host[start : start + rows, None] ^ guest[None, :]) <= radius
         a, b = np.nonzero(near)
         if len(a):
-            label = _groups(len(both), np.concatenate([a + start, np.arange(len(both))]), np.concatenate([b + len(host), label]))
+            label = smallest_reachable(len(both), np.concatenate([a + start, np.arange(len(both))]), np.concatenate([b + len(host), label]))
     moved = np.flatnonzero((label != np.arange(len(both))) & (both != both[label]))
     return both[moved], both[label[moved]]
 
@@ -169,7 +154,7 @@ def near_duplicates(
     groups = connected_components(near_links(distinct.select("fingerprint"), radius))
     groups = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
+    ).checkpoint()
     first = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = groups.join(first, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabstat.llm import exact_dedup
+from tabstat.llm import components, exact_dedup
 from tabstat.llm.components import connected_components
 from tabstat.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from tabstat.llm.sharding import balanced_shards, exchange_shares
@@ -117,6 +117,21 @@ def test_components_of_a_chain(spark):
     assert connected_components(chain.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 40, 10**6])
+def test_components_do_not_depend_on_rounds(spark, monkeypatch, capsys, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
+    links = spark.range(200).selectExpr("id * 7919 % 1009 a", "if(id % 10 = 0, id, id - 1) * 7919 % 1009 b")
+    found = connected_components(links)
+    groups = defaultdict(set)
+    for node, component in found.collect():
+        groups[component].add(node)
+    assert all(component in nodes for component, nodes in groups.items())
+    assert sorted(map(sorted, groups.values())) == sorted(sorted(i * 7919 % 1009 for i in range(t, t + 10)) for t in range(0, 200, 10))
+    # A query on the result reads it, and doesn't plan the rounds again.
+    found.explain()
+    assert "Scan" in (plan := capsys.readouterr().out) and "Join" not in plan
+
+
 def test_shards_are_even_and_keep_groups(spark):
     # One group holds a third of the rows; others have five members, or none.
     rows = [(i, "hot" if i % 3 == 0 else f"g{i // 15}" if i % 3 == 1 else None) for i in range(3000)]
