@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Links that one task groups by itself, in about 150 MB.
+# Links that one task groups by itself, in about 120 MB.
 FEW_LINKS = 1_000_000
 
 
@@ -18,14 +18,12 @@ def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest index that each of ``size`` items reaches by the links a-b."""
     label = np.arange(size)
     while len(a):
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        label = label[label]
+        # Only tops of groups are moved, so what was joined before stays joined.
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label != label[label]).any():
+            label = label[label]
         apart = label[a] != label[b]
         a, b = a[apart], b[apart]
-    while (label != label[label]).any():
-        label = label[label]
     return label
 
 

@@ -117,6 +117,11 @@ def test_components_of_a_chain(spark):
     assert connected_components(chain.limit(0)).count() == 0
 
 
+def test_a_long_chain_in_any_order_stays_whole():
+    order = np.random.default_rng(3).permutation(100_000)
+    assert (components.smallest_reachable(len(order), order[:-1], order[1:]) == 0).all()
+
+
 @pytest.mark.parametrize("few", [0, 40, 10**6])
 def test_components_do_not_depend_on_rounds(spark, monkeypatch, capsys, few):
     monkeypatch.setattr(components, "FEW_LINKS", few)
