@@ -58,7 +58,8 @@ def _sums(fits: list[tuple[int, np.ndarray]], centre: np.ndarray, scale: np.ndar
     return run
 
 
-def _add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_sums(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One fit's sums over all tasks."""
     total = sum(np.frombuffer(s) for batch in batches for s in batch.column("sums").to_pylist())
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["fit", "sums"])
 
@@ -135,7 +136,7 @@ def sparse_logistic_fits(examples: DataFrame, penalties: Sequence[float], folds:
         for _ in range(PASSES):
             open_fits = np.flatnonzero(~done)
             sums = rows.mapInArrow(_sums([(keys[i][1], weights[i]) for i in open_fits], centre, scale), "fit int, sums binary")
-            for r in sums.groupBy("fit").applyInArrow(_add, "fit int, sums binary").collect():
+            for r in sums.groupBy("fit").applyInArrow(add_sums, "fit int, sums binary").collect():
                 i, total, width = open_fits[r.fit], np.frombuffer(bytes(r.sums)), len(centre) + 1
                 active = weights[i] != 0
                 objective = total[0] / count[i] + (cost[i][active] * np.abs(weights[i][active])).sum()

@@ -1,7 +1,7 @@
 """Table sources and sinks: declared schemas, loaders, CSV, versioned writes,
 and feeds kept as tables of all versions."""
 
-from tabstat.sources.deliveries import add_deliveries, known_before, read_deliveries, version_periods
+from tabstat.sources.deliveries import add_deliveries, known_before, known_periods, read_deliveries, version_periods
 from tabstat.sources.frames import (
     from_columns,
     from_pandas,
@@ -29,6 +29,7 @@ __all__ = [
     "from_rdd",
     "from_rows",
     "known_before",
+    "known_periods",
     "latest_per_key",
     "latest_version_path",
     "load_table",

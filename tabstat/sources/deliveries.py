@@ -75,3 +75,14 @@ def version_periods(deliveries: DataFrame, key: str = "transaction_id", received
 def known_before(deliveries: DataFrame, moment, key: str = "transaction_id", received: str = "received_at") -> DataFrame:
     """The latest version of each key among those received before ``moment``."""
     return latest_per_key(deliveries.where(F.col(received) < moment), key, received)
+
+
+def known_periods(deliveries: DataFrame, since: str, key: str = "transaction_id", received: str = "received_at") -> DataFrame:
+    """What :func:`known_before` finds, for all moments in one pass.
+
+    A version counts from its ``since`` on, until one received later does: before
+    ``known_until``, which is NULL if there is none.  ``is_current`` marks the latest.
+    """
+    newest_first = Window.partitionBy(key).orderBy(F.col(received).desc())
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return deliveries.withColumns({"is_current": F.row_number().over(newest_first) == 1, "known_until": F.min(since).over(later)})

@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 from compare import duck, same_rows
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
+from tabstat.operators.logit import fit_logits
 from tabstat.plans import fraud, prospects
 from tabstat.plans.payments import transactions
 from tabstat.sources.snapshots import read_latest
@@ -93,6 +96,33 @@ def test_later_versions_and_new_categories(spark):
     assert (plain[1].n_train, plain[1].auc) == (0, None)
 
 
+def test_months_share_their_passes(spark, data_dir):
+    """Fits of their own would take over 140 jobs for six months."""
+    spark.sparkContext.setJobGroup("backtest", "all months")
+    try:
+        rows = fraud.run_monthly_backtest(transactions(spark, f"{data_dir}/sf0.001"), os.path.join(tempfile.mkdtemp(prefix="backtest-"), "s")).collect()
+        assert len(rows) == 6 and len(spark.sparkContext.statusTracker().getJobIdsForGroup("backtest")) <= 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_fits_for_periods_equal_mllib(spark):
+    """Made-up rows: each period's fit equals one by MLlib on the rows that it sees."""
+    rng = np.random.default_rng(7)
+    n, slots = 3000, np.array([[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]])
+    kind, x, since = rng.integers(0, 3, n), rng.normal(100, 20, n), rng.integers(0, 3, n)
+    label = (rng.random(n) < 1 / (1 + np.exp(4 - 0.03 * x - kind))).astype(float)
+    rows = [(int(k), float(v), float(y), int(s), int(s) + 2) for k, v, y, s in zip(kind, x, label, since)]
+    examples = spark.createDataFrame(rows, "kind int, x double, label double, since int, until int")
+    fits = fit_logits(examples, [0, 2, 9], slots, ["x"])
+    assert (fits[2].n, fits[2].weights) == (0, None)
+    vectors = examples.select("since", "until", "label", array_to_vector(F.array(*[(F.col("kind") == k).cast("double") for k in (0, 1)], "x")).alias("features"))
+    for fit in fits[:2]:
+        seen = vectors.where((F.col("since") <= fit.period) & (F.col("until") > fit.period))
+        model = GeneralizedLinearRegression(family="binomial", tol=1e-10).fit(seen)
+        assert fit.n == seen.count() and fit.weights == pytest.approx([model.intercept, *model.coefficients], rel=1e-5)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_fraud_models_side_by_side(spark, data_dir, folder):
     root, place = f"{data_dir}/{folder}", os.path.join(tempfile.mkdtemp(prefix="comparison-"), "scores")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabstat.plans import ingest
 from tabstat.plans.payments import current_payments
-from tabstat.sources.deliveries import add_deliveries, known_before, read_deliveries, version_periods
+from tabstat.sources.deliveries import add_deliveries, known_before, known_periods, read_deliveries, version_periods
 from tabstat.sources.snapshots import read_latest, write_version
 from tabstat.sources.tables import TRANSACTIONS_SCHEMA, table_path
 from tabstat.streaming import jobs
@@ -67,6 +67,17 @@ def test_versions_of_one_payment(spark):
     assert (known(3), known(5), known(6), known(10)) == ([], ["a", "y"], ["b", "y"], ["c", "y"])
 
 
+def test_known_periods_equal_known_before(spark):
+    """Made-up versions: one counts from the later of its receipt and its own day, and some are copies."""
+    versions = [(1, 3, 3, "a"), (1, 5, 12, "b"), (1, 8, 8, "c"), (1, 8, 8, "c"), (2, 4, 9, "x"), (2, 6, 6, "y")]
+    rows = spark.createDataFrame([(i, at, max(at, own), own, v) for i, at, own, v in versions], "id long, at int, since int, own int, v string")
+    periods = known_periods(rows, "since", "id", "at").collect()
+    assert sorted(r.v for r in periods if r.is_current) == ["c", "y"]
+    for day in range(1, 15):
+        want = sorted(r.v for r in known_before(rows.where(F.col("own") < day), F.lit(day), "id", "at").collect())
+        assert sorted(r.v for r in periods if r.since < day and (r.known_until is None or day <= r.known_until)) == want
+
+
 def test_delivery_batches_cover_every_row_and_reach_the_scan(spark, data_dir):
     raw = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_path(f"{data_dir}/sf0.001", "transactions"))
     batches = ingest.delivery_batches(raw)
